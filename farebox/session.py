@@ -16,15 +16,17 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
 def local_session(app: str = "farebox", cores: int | str = "*", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """A local session for tests and single-machine runs."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+               .config("spark.driver.memory", driver_memory))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

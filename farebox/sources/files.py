@@ -70,13 +70,14 @@ def land_parquet_days(df: DataFrame, path: str, date_col: str, fmt: str = "parqu
     """Write rows under ``year=YYYY/month=MM/day=DD`` of ``date_col``,
     replacing only the days present in ``df``.  Empty input writes nothing.
 
-    Rows are clustered by their day partition first, so each day is written
-    by few tasks as few files, whatever the input partitioning.
+    Rows are rebalanced by their day partition first: adaptive execution
+    splits a very busy day over several tasks and merges quiet days, so files
+    stay near the advisory partition size whatever the input partitioning.
     """
-    out = df.withColumns(day_partition_columns(date_col)).drop("_day")
+    out = df.withColumns(day_partition_columns(date_col))
     if date_col.startswith("_"):
         out = out.drop(date_col)
-    out = out.repartition("year", "month", "day")
+    out = out.hint("rebalance", "year", "month", "day")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "day").format(fmt).save(path))
 
@@ -88,9 +89,9 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: b
 
 
 def write_mart(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace a whole mart, partitioned by one column.  Rows are clustered by
-    the partition column so each partition is one file."""
-    (df.repartition(partition_by).write.mode("overwrite")
+    """Replace a whole mart, partitioned by one column.  Rows are rebalanced
+    by the partition column, so each partition gets few, well-sized files."""
+    (df.hint("rebalance", partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path))
 
 
