@@ -329,3 +329,232 @@ SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS
 FROM ops_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
 
 STREAM_LAND_SQL = BACKFILL_SQL
+
+
+# ---- weather ---------------------------------------------------------------
+
+_NUM = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT', 'INTEGER', 'UINTEGER')"
+
+
+def _jnum(path: str) -> str:
+    return (f"CASE WHEN json_type(payload, '{path}') IN {_NUM} "
+            f"THEN CAST(json_extract(payload, '{path}') AS DOUBLE) END")
+
+
+def _jint(path: str) -> str:
+    v = f"CAST(json_extract(payload, '{path}') AS DOUBLE)"
+    return (f"CASE WHEN json_type(payload, '{path}') IN {_NUM} AND {v} = floor({v}) "
+            f"THEN CAST({v} AS INTEGER) END")
+
+
+def _jtext(path: str) -> str:
+    return f"CASE WHEN json_type(payload, '{path}') = 'VARCHAR' THEN json_extract_string(payload, '{path}') END"
+
+
+def _jopt(path: str, parent: str | None, value: str, default: str) -> str:
+    parent_missing = (f"json_type(payload, '{parent}') IS NULL OR json_type(payload, '{parent}') = 'NULL' OR "
+                      if parent else "")
+    return f"CASE WHEN {parent_missing}json_type(payload, '{path}') IS NULL THEN {default} ELSE {value} END"
+
+
+_OBJECT = "(payload IS NOT NULL AND coalesce(json_valid(payload), false) AND json_type(payload) = 'OBJECT')"
+_PRESENT = " AND ".join(f"({e}) IS NOT NULL" for e in [
+    _jnum("$.main.temp"), _jnum("$.main.feels_like"), _jnum("$.main.humidity"), _jtext("$.weather[0].main"),
+    _jtext("$.weather[0].description"), _jnum("$.wind.speed")])
+
+FLATTEN_WEATHER_CTE = f"""
+flat AS (
+  SELECT strftime(fetched_at + INTERVAL 330 MINUTE - INTERVAL 1 DAY, '%Y-%m-%d') AS date,
+         strftime(fetched_at + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S') AS timestamp,
+         city,
+         {_jnum('$.main.temp')} AS temperature_f,
+         {_jnum('$.main.feels_like')} AS feels_like_f,
+         {_jint('$.main.humidity')} AS humidity_pct,
+         {_jtext('$.weather[0].main')} AS weather_condition,
+         {_jtext('$.weather[0].description')} AS weather_description,
+         {_jnum('$.wind.speed')} AS wind_speed_mph,
+         {_jopt('$.visibility', None, _jint('$.visibility'), '0')} AS visibility_meters,
+         {_jopt('$.rain.1h', '$.rain', _jnum('$.rain.1h'), '0.0')} AS rain_1h_mm,
+         {_jopt('$.snow.1h', '$.snow', _jnum('$.snow.1h'), '0.0')} AS snow_1h_mm,
+         fetched_at, payload
+  FROM (SELECT * FROM weather_payloads WHERE {_OBJECT}) p
+  WHERE {_PRESENT}
+)"""
+
+WEATHER_FIELDS = ("date, timestamp, city, temperature_f, feels_like_f, humidity_pct, weather_condition, "
+                  "weather_description, wind_speed_mph, visibility_meters, rain_1h_mm, snow_1h_mm")
+
+FLATTEN_WEATHER_SQL = _with(FLATTEN_WEATHER_CTE) + f"SELECT {WEATHER_FIELDS} FROM flat"
+
+
+def _city_key(c: str) -> str:
+    return f"lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+
+INGEST_WEATHER_SQL = _with(FLATTEN_WEATHER_CTE) + f"""
+, k AS (SELECT * REPLACE ({_city_key('city')} AS city) FROM flat)
+SELECT {WEATHER_FIELDS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, city ORDER BY fetched_at DESC, payload DESC) AS rn
+  FROM k WHERE city IS NOT NULL AND city <> '') WHERE rn = 1"""
+
+_PRESENT_VP = _PRESENT.replace("payload", "vp")
+
+WEATHER_REJECTS_SQL = f"""
+WITH p AS (SELECT payload, CASE WHEN {_OBJECT} THEN payload END AS vp FROM weather_payloads),
+r AS (
+  SELECT CASE WHEN payload IS NULL THEN 'null_payload'
+              WHEN vp IS NULL THEN 'not_json'
+              WHEN {_PRESENT_VP} THEN NULL
+              WHEN json_type(vp, '$.cod') IS NOT NULL
+                   AND coalesce(json_extract_string(vp, '$.cod') <> '200', true) THEN 'api_error'
+              ELSE 'missing_field' END AS reason
+  FROM p)
+SELECT reason, CAST(count(*) AS BIGINT) AS rows FROM r WHERE reason IS NOT NULL GROUP BY 1"""
+
+CITY_VARIANTS_SQL = f"""
+WITH c AS (SELECT city, count(*) AS rows FROM weather_payloads WHERE city IS NOT NULL GROUP BY 1),
+k AS (SELECT {_city_key('city')} AS city_key, city, rows FROM c)
+SELECT city_key, city AS variant, CAST(rows AS BIGINT) AS rows FROM k
+WHERE city_key IN (SELECT city_key FROM k GROUP BY 1 HAVING count(*) >= 2)"""
+
+WEATHER_DAILY_STATS_SQL = _with(FLATTEN_WEATHER_CTE) + f"""
+, k AS (SELECT * REPLACE ({_city_key('city')} AS city) FROM flat)
+SELECT date, city, CAST(count(*) AS BIGINT) AS observations, min(temperature_f) AS min_temp_f,
+       max(temperature_f) AS max_temp_f, {d_mean('temperature_f')} AS avg_temp_f
+FROM k WHERE city IS NOT NULL AND city <> '' GROUP BY 1, 2"""
+
+_WF_TYPES = ("date VARCHAR, timestamp VARCHAR, city VARCHAR, temperature_f DOUBLE, feels_like_f DOUBLE, "
+             "humidity_pct INTEGER, weather_condition VARCHAR, weather_description VARCHAR, "
+             "wind_speed_mph DOUBLE, visibility_meters INTEGER, rain_1h_mm DOUBLE, snow_1h_mm DOUBLE")
+
+
+def _wfield(name: str, kind: str) -> str:
+    path = f"$.{name}"
+    t = f"json_type(body, '{path}')"
+    v = f"CAST(json_extract(body, '{path}') AS DOUBLE)"
+    if kind == "text":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(body, '{path}') END AS {name}"
+    if kind == "number":
+        return f"CASE WHEN {t} IN {_NUM} THEN {v} END AS {name}"
+    return f"CASE WHEN {t} IN {_NUM} AND {v} = floor({v}) THEN CAST({v} AS INTEGER) END AS {name}"
+
+
+_WF_KINDS = [("date", "text"), ("timestamp", "text"), ("city", "text"), ("temperature_f", "number"),
+             ("feels_like_f", "number"), ("humidity_pct", "int"), ("weather_condition", "text"),
+             ("weather_description", "text"), ("wind_speed_mph", "number"), ("visibility_meters", "int"),
+             ("rain_1h_mm", "number"), ("snow_1h_mm", "number")]
+
+READ_WEATHER_FILES_CTE = f"""
+wf AS (
+  SELECT file_path, {', '.join(_wfield(n, k) for n, k in _WF_KINDS)}
+  FROM (SELECT file_path, CASE WHEN coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+                               THEN body END AS body FROM weather_files)
+)"""
+
+READ_WEATHER_FILES_SQL = _with(READ_WEATHER_FILES_CTE) + "SELECT * FROM wf"
+
+_PARSED_DATE = ("CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
+                "THEN try_strptime(date, '%Y-%m-%d') END")
+
+CLEAN_WEATHER_SQL = _with(READ_WEATHER_FILES_CTE) + f"""
+SELECT CAST({_PARSED_DATE} AS DATE) AS pickup_date, temperature_f, feels_like_f, humidity_pct,
+       weather_condition, weather_description, wind_speed_mph, rain_1h_mm, snow_1h_mm
+FROM wf WHERE {_PARSED_DATE} IS NOT NULL"""
+
+HOME_WEATHER_CTE = f"""
+home AS (
+  SELECT pickup_date, temperature_f, feels_like_f, humidity_pct, weather_condition, weather_description,
+         wind_speed_mph, rain_1h_mm, snow_1h_mm FROM (
+    SELECT *, CAST({_PARSED_DATE} AS DATE) AS pickup_date,
+           row_number() OVER (PARTITION BY CAST({_PARSED_DATE} AS DATE)
+                              ORDER BY timestamp DESC NULLS LAST, file_path DESC) AS rn
+    FROM wf WHERE {_PARSED_DATE} IS NOT NULL AND {_city_key('city')} = 'new york') WHERE rn = 1
+)"""
+
+OPS_WEATHER_MART_CTE = f"""
+joined AS (
+  SELECT o.*, h.temperature_f, h.feels_like_f, h.humidity_pct, h.weather_condition, h.weather_description,
+         h.wind_speed_mph, h.rain_1h_mm, h.snow_1h_mm
+  FROM ops_daily o LEFT JOIN home h USING (pickup_date)
+)"""
+
+_MART_BASE = (CLEAN_OPS_CTE, OPS_DAILY_CTE, READ_WEATHER_FILES_CTE, HOME_WEATHER_CTE, OPS_WEATHER_MART_CTE)
+
+OPS_WEATHER_MART_SQL = _with(*_MART_BASE) + "SELECT * FROM joined"
+
+WEATHER_CONDITION_DEMAND_SQL = _with(*_MART_BASE) + f"""
+SELECT weather_condition, CAST(count(*) AS BIGINT) AS days,
+       {d_ratio('sum(total_trips)', 'count(*)')} AS avg_daily_trips,
+       {d_mean('total_revenue')} AS avg_daily_revenue
+FROM joined WHERE weather_condition IS NOT NULL GROUP BY 1"""
+
+RAIN_VS_DRY_SQL = _with(*_MART_BASE) + f"""
+SELECT CASE WHEN rain_1h_mm > 0 THEN 'rainy' WHEN rain_1h_mm = 0 THEN 'dry' ELSE 'unknown' END AS day_kind,
+       CAST(count(*) AS BIGINT) AS days, {d_ratio('sum(total_trips)', 'count(*)')} AS avg_daily_trips
+FROM joined GROUP BY 1"""
+
+TEMPERATURE_BAND_SQL = _with(*_MART_BASE) + f"""
+SELECT CAST(floor(temperature_f / 10) * 10 AS INTEGER) AS band_f, CAST(count(*) AS BIGINT) AS days,
+       {d_ratio('sum(total_trips)', 'count(*)')} AS avg_daily_trips
+FROM joined WHERE temperature_f IS NOT NULL GROUP BY 1"""
+
+COVERAGE_GAPS_SQL = _with(*_MART_BASE) + """
+SELECT coalesce(o.pickup_date, h.pickup_date) AS pickup_date, o.pickup_date IS NOT NULL AS has_trips,
+       h.pickup_date IS NOT NULL AS has_weather
+FROM (SELECT DISTINCT pickup_date FROM ops_daily) o
+FULL OUTER JOIN (SELECT DISTINCT pickup_date FROM home) h ON o.pickup_date = h.pickup_date
+WHERE (o.pickup_date IS NULL) <> (h.pickup_date IS NULL)"""
+
+NIGHTLY_REFRESH_SQL = OPS_WEATHER_MART_SQL.replace(
+    "FROM ops_trips", "FROM (SELECT * FROM ops_trips WHERE created_at < "
+    "CAST(CAST(pickup_datetime AS DATE) + INTERVAL 1 DAY AS TIMESTAMP))")
+
+REFRESH_STAGES_SQL = _with(*_MART_BASE) + f"""
+, s AS (
+  SELECT 'archive_raw' AS stage, (SELECT count(*) FROM archive_trips) AS rows
+  UNION ALL SELECT 'ops_raw', (SELECT count(*) FROM ops_trips)
+  UNION ALL SELECT 'ops_daily', (SELECT count(*) FROM ops_daily)
+  UNION ALL SELECT 'weather_raw', (SELECT count(*) FROM weather_files)
+  UNION ALL SELECT 'weather_clean', (SELECT count(*) FROM wf WHERE {_PARSED_DATE} IS NOT NULL)
+  UNION ALL SELECT 'joined', (SELECT count(*) FROM joined))
+SELECT stage, CAST(rows AS BIGINT) AS rows FROM s"""
+
+ASOF_WEATHER_SQL = _with(CLEAN_OPS_CTE, FLATTEN_WEATHER_CTE) + f"""
+, obs AS (SELECT fetched_at, payload, temperature_f, weather_condition FROM flat
+          WHERE {_city_key('city')} = 'new york'),
+best AS (
+  SELECT c.trip_id, o.fetched_at, o.temperature_f, o.weather_condition,
+         row_number() OVER (PARTITION BY c.trip_id ORDER BY o.fetched_at DESC, o.payload DESC) AS rn
+  FROM clean_ops c JOIN obs o ON o.fetched_at <= c.pickup_datetime)
+SELECT c.trip_id, b.fetched_at AS obs_fetched_at, b.temperature_f, b.weather_condition
+FROM clean_ops c LEFT JOIN (SELECT * FROM best WHERE rn = 1) b USING (trip_id)"""
+
+STREAM_ZONE_WINDOWS_SQL = _with(CLEAN_OPS_CTE) + f"""
+SELECT pickup_location_id, time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
+       CAST(count(*) AS BIGINT) AS trips, {d_sum('total_amount')} AS revenue
+FROM clean_ops GROUP BY 1, 2"""
+
+_ARCHIVE_REASON = f"""CASE WHEN NOT coalesce(passenger_count > 0, false) THEN 'bad_passenger_count'
+       WHEN NOT {_ok('trip_distance')} THEN 'bad_trip_distance'
+       WHEN NOT {_ok('total_amount')} THEN 'bad_total_amount'
+       WHEN tpep_pickup_datetime IS NULL THEN 'missing_pickup'
+       WHEN NOT coalesce({d_secs('tpep_pickup_datetime', 'tpep_dropoff_datetime')} > 0, false) THEN 'bad_duration'
+  END"""
+
+_OPS_REASON = f"""CASE WHEN NOT coalesce(passenger_count > 0, false) THEN 'bad_passenger_count'
+       WHEN NOT {_ok('trip_distance')} THEN 'bad_trip_distance'
+       WHEN NOT {_ok('total_amount')} THEN 'bad_total_amount'
+       WHEN NOT coalesce({d_secs('pickup_datetime', 'dropoff_datetime')} > 0, false) THEN 'bad_duration'
+  END"""
+
+QUARANTINE_SQL = f"""
+WITH g AS (SELECT *, count(*) AS n FROM archive_trips GROUP BY ALL),
+judged AS (SELECT {ARCHIVE_COLS}, {_ARCHIVE_REASON} AS reason FROM g),
+copies AS (SELECT {ARCHIVE_COLS}, 'duplicate_copy' AS reason FROM g, range(n - 1))
+SELECT * FROM judged WHERE reason IS NOT NULL UNION ALL SELECT * FROM copies"""
+
+REJECT_COUNTS_SQL = f"""
+WITH q AS ({QUARANTINE_SQL}),
+o AS (SELECT {_OPS_REASON} AS reason FROM ops_trips)
+SELECT 'archive' AS source, reason, CAST(count(*) AS BIGINT) AS rows FROM q GROUP BY 2
+UNION ALL SELECT 'ops', reason, CAST(count(*) AS BIGINT) FROM o WHERE reason IS NOT NULL GROUP BY 2"""

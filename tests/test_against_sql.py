@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.plans import archive, ops
+from farebox.plans import analytics, archive, landing, ops, refresh, weather
 from farebox.plans import oracle_sql as q
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
@@ -42,6 +42,28 @@ CASES = [
     ("tip_rate_by_payment", ops.tip_rate_by_payment, q.TIP_RATE_SQL, None, False),
     ("late_ops_trips", ops.late_ops_trips, q.LATE_OPS_SQL, None, False),
     ("ops_reinserted_duplicates", ops.ops_reinserted_duplicates, q.OPS_REINSERTED_SQL, None, False),
+    ("quarantine_archive_trips", archive.quarantine, q.QUARANTINE_SQL, None, False),
+    ("cleaning_reject_counts", ops.cleaning_reject_counts, q.REJECT_COUNTS_SQL, None, False),
+    ("fare_percentiles_by_hour", analytics.fare_percentiles_by_hour, q.FARE_PERCENTILES_SQL, 9, False),
+    ("fare_tariff_fit", analytics.fare_tariff_fit, q.FARE_TARIFF_SQL, 9, False),
+    ("trips_asof_weather", analytics.trips_asof_weather, q.ASOF_WEATHER_SQL, None, False),
+    ("flatten_weather", weather.flatten_weather, q.FLATTEN_WEATHER_SQL, None, False),
+    ("weather_rejects", weather.weather_rejects, q.WEATHER_REJECTS_SQL, None, False),
+    ("city_name_variants", weather.city_name_variants, q.CITY_VARIANTS_SQL, None, False),
+    ("weather_daily_stats", weather.weather_daily_stats, q.WEATHER_DAILY_STATS_SQL, None, False),
+    ("read_weather_files", weather.read_weather_files, q.READ_WEATHER_FILES_SQL, None, False),
+    ("clean_weather", weather.clean_weather, q.CLEAN_WEATHER_SQL, None, False),
+    ("ops_weather_mart", weather.ops_weather_mart, q.OPS_WEATHER_MART_SQL, None, False),
+    ("weather_coverage_gaps", weather.weather_coverage_gaps, q.COVERAGE_GAPS_SQL, None, False),
+    ("weather_condition_demand", weather.weather_condition_demand, q.WEATHER_CONDITION_DEMAND_SQL, None, False),
+    ("rain_vs_dry_days", weather.rain_vs_dry_days, q.RAIN_VS_DRY_SQL, None, False),
+    ("temperature_band_demand", weather.temperature_band_demand, q.TEMPERATURE_BAND_SQL, None, False),
+    ("ingest_weather", landing.ingest_weather_query, q.INGEST_WEATHER_SQL, None, False),
+    ("nightly_refresh", landing.nightly_refresh_query, q.NIGHTLY_REFRESH_SQL, None, False),
+    ("refresh_marts", refresh.refresh_marts_query, q.REFRESH_STAGES_SQL, None, False),
+    ("land_ops_day", landing.land_ops_day_query, q.LAND_DAY_SQL, None, False),
+    ("backfill_ops_days", landing.backfill_ops_days_query, q.BACKFILL_SQL, None, False),
+    ("read_landed_ops", landing.read_landed_ops_query, q.READ_LANDED_SQL, None, False),
 ]
 
 
