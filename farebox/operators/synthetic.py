@@ -1,0 +1,95 @@
+"""Seeded trip generation, for load tests and benchmarks at any size.
+
+Every random field is a keyed draw: the MD5 of the seed, the field name and
+the row id, so a row is the same whatever the partitioning or the task that
+builds it, and the same draw can be reproduced in any SQL engine.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farebox.functions.columns import time_on_day, trip_fare
+
+# Pickup-hour weights for hours 0 to 23, favouring the rush hours.
+HOUR_WEIGHTS = [1, 1, 1, 1, 1, 2, 3, 4, 5, 4, 3, 3, 4, 4, 3, 3, 5, 6, 6, 5, 4, 3, 2, 1]
+# Taxi zones the generated trips start and end in.
+ZONES = [132, 161, 236, 237, 186, 170, 48, 79, 68, 234, 141, 262]
+# Payment types: 1 card (three times as likely), 2 cash.
+PAYMENT_TYPES = [1, 1, 1, 2]
+
+
+def keyed_draw(key: Column, field: str, seed: int) -> Column:
+    """A 32-bit unsigned draw from the MD5 of seed, field name and key."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.lit(field), key.cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def uniform(key: Column, field: str, seed: int) -> Column:
+    """A uniform double in [0, 1)."""
+    return keyed_draw(key, field, seed) / F.lit(float(2 ** 32))
+
+
+def assign_weighted(key: Column, field: str, values: list, weights: list[int] | None, seed: int) -> Column:
+    """A categorical value drawn with integer ``weights`` (uniform when None)."""
+    weights = weights or [1] * len(values)
+    expanded = [v for v, w in zip(values, weights) for _ in range(w)]
+    idx = F.pmod(keyed_draw(key, field, seed), F.lit(len(expanded))) + 1
+    return F.element_at(F.array(*[F.lit(v) for v in expanded]), idx.cast("int"))
+
+
+def uniform_int(key: Column, field: str, lo: int, hi: int, seed: int) -> Column:
+    """A uniform integer in [lo, hi]."""
+    return (F.lit(lo) + F.pmod(keyed_draw(key, field, seed), F.lit(hi - lo + 1))).cast("int")
+
+
+def price_trips(df: DataFrame, seed: int, surcharge: float = 0.50) -> DataFrame:
+    """Adds fare (tariff plus an adjustment of -1 to 3), tip (none with
+    probability 0.3, else 10-25% of the fare) and total = fare + tip + surcharge,
+    each rounded to cents."""
+    key = F.col("trip_id")
+    adjustment = F.round(uniform(key, "fare_adjustment", seed) * 4 - 1, 6)
+    out = df.withColumn("fare_amount", trip_fare("trip_distance", adjustment))
+    tipped = uniform(key, "tipped", seed) > 0.3
+    rate = F.lit(0.10) + uniform(key, "tip_rate", seed) * 0.15
+    tip = F.when(tipped, F.round((F.col("fare_amount").cast("decimal(18,6)") * rate.cast("decimal(18,6)")), 2)
+                 .cast("double")).otherwise(F.lit(0.0))
+    out = out.withColumn("tip_amount", tip)
+    total = (F.col("fare_amount").cast("decimal(18,6)") + F.col("tip_amount").cast("decimal(18,6)")
+             + F.lit(surcharge).cast("decimal(18,6)"))
+    return out.withColumn("total_amount", F.round(total, 2).cast("double"))
+
+
+def generate_trips(spark: SparkSession, first_day: dt.date, days: int = 1, per_day: int = 1000,
+                   seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """A seeded operational trip table: ``per_day`` trips on each of ``days``
+    days from ``first_day``, with rush-hour weighted pickups in whole minutes,
+    5-60 minute durations, 0.50-15.00 miles, 1-4 passengers and zones drawn
+    from the operational service area.  ``created_at`` is the dropoff."""
+    n = days * per_day
+    ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    key = F.col("id")
+    day = F.date_add(F.lit(first_day), (F.col("id") / F.lit(per_day)).cast("int"))
+    hour = assign_weighted(key, "hour", list(range(24)), HOUR_WEIGHTS, seed)
+    minute = uniform_int(key, "minute", 0, 59, seed)
+    duration = uniform_int(key, "duration", 5, 60, seed)
+    base = ids.select(
+        F.col("id").alias("trip_id"),
+        time_on_day(day, hour, minute).alias("pickup_datetime"),
+        time_on_day(day, hour, minute, duration).alias("dropoff_datetime"),
+        uniform_int(key, "passengers", 1, 4, seed).cast("bigint").alias("passenger_count"),
+        F.round(F.lit(0.5) + uniform(key, "distance", seed) * 14.5, 2).alias("trip_distance"),
+    )
+    priced = price_trips(base, seed)
+    return priced.select(
+        "trip_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance",
+        "fare_amount", "tip_amount", "total_amount",
+        assign_weighted(F.col("trip_id"), "payment", PAYMENT_TYPES, None, seed).cast("bigint").alias("payment_type"),
+        assign_weighted(F.col("trip_id"), "pickup_zone", ZONES, None, seed).cast("bigint")
+        .alias("pickup_location_id"),
+        assign_weighted(F.col("trip_id"), "dropoff_zone", ZONES, None, seed).cast("bigint")
+        .alias("dropoff_location_id"),
+        F.col("dropoff_datetime").alias("created_at"))

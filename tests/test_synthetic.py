@@ -1,0 +1,25 @@
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from farebox.operators.cleaning import clean_ops_trips
+from farebox.operators.synthetic import generate_trips
+from farebox.schemas import OPS_SCHEMA
+
+
+def test_generated_trips_do_not_depend_on_partitioning(spark):
+    a = generate_trips(spark, dt.date(2025, 7, 1), days=2, per_day=500, partitions=1)
+    b = generate_trips(spark, dt.date(2025, 7, 1), days=2, per_day=500, partitions=7)
+    assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_generated_trips_are_valid_and_in_range(spark):
+    t = generate_trips(spark, dt.date(2025, 7, 1), days=3, per_day=400)
+    assert [(f.name, f.dataType) for f in t.schema] == [(f.name, f.dataType) for f in OPS_SCHEMA]
+    assert clean_ops_trips(t).count() == t.count() == 1200
+    s = t.agg(F.min("trip_distance"), F.max("trip_distance"), F.min(F.hour("pickup_datetime")),
+              F.max(F.minute("pickup_datetime")), F.min("passenger_count"), F.max("passenger_count"),
+              F.countDistinct(F.to_date("pickup_datetime"))).first()
+    assert 0.5 <= s[0] and s[1] <= 15.0 and s[2] >= 0 and s[3] <= 59 and s[4] == 1 and s[5] == 4 and s[6] == 3
+    fares = t.where(F.abs(F.col("total_amount") - F.col("fare_amount") - F.col("tip_amount") - 0.5) > 1e-9)
+    assert fares.count() == 0
