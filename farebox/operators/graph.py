@@ -22,15 +22,17 @@ def zone_flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     rank table is checkpointed to the shared checkpoint folder every few steps
     so the plan stays short and a lost executor never replays the iteration.
     """
+    from farebox.sources.files import materialize
     spark = edges.sparkSession
+    edges = materialize(edges, "zone_edges")
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
-    probs = (e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-             .checkpoint(eager=True))
-    nodes = (nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("_d")), "node", "left")
-             .select("node", F.col("_d").isNull().alias("dangling")).checkpoint(eager=True))
+    probs = materialize(e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")),
+                        "zone_edge_probs")
+    nodes = materialize(nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("_d")), "node", "left")
+                        .select("node", F.col("_d").isNull().alias("dangling")), "zone_nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "location_id int, rank double")

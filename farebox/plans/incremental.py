@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farebox.operators.cleaning import ARCHIVE, add_trip_time, dedupe_rows, keep_not_null, keep_positive
 from farebox.operators.cleaning import keep_positive_duration
 from farebox.operators.rollups import archive_partials, daily_from_partials, regroup_partials
-from farebox.sources.files import validate_columns
+from farebox.sources.files import materialize, validate_columns
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -37,7 +37,7 @@ def update_daily_mart(spark: SparkSession, batch: DataFrame, state_root: str, ma
     seen = _read(spark, seen_path)
     if seen is not None:
         fresh = fresh.subtract(seen.select(*fresh.columns))
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh, "incremental_rows")
     if fresh.isEmpty():
         return spark.read.parquet(mart_path)
     fresh.write.mode("append").parquet(seen_path)
@@ -50,7 +50,8 @@ def update_daily_mart(spark: SparkSession, batch: DataFrame, state_root: str, ma
     if stored is not None:
         merged = stored.join(months, "pickup_month", "left_semi").select(*new_partials.columns) \
             .unionByName(new_partials)
-    merged = regroup_partials(merged, ["pickup_date", "pickup_month", "pickup_hour"]).checkpoint(eager=True)
+    merged = materialize(regroup_partials(merged, ["pickup_date", "pickup_month", "pickup_hour"]),
+                         "incremental_partials")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("pickup_month").parquet(partials_path))
     daily = daily_from_partials(merged)

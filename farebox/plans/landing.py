@@ -18,7 +18,7 @@ from farebox.operators.weather import (
 from farebox.plans import tables as t
 from farebox.schemas import OPS_NAMES, OPS_SCHEMA, WEATHER_NAMES, WEATHER_SCHEMA
 from farebox.session import scratch_path
-from farebox.sources.files import land_parquet_days, scan_day_partitions
+from farebox.sources.files import land_parquet_days, materialize, scan_day_partitions
 
 LANDED_TEXT_SCHEMA = T.StructType(list(OPS_SCHEMA.fields) + [
     T.StructField("year", T.StringType()), T.StructField("month", T.StringType()),
@@ -81,9 +81,9 @@ def upsert_landed_ops(spark: SparkSession, trips: DataFrame, landing_root: str)
     kept = touched.join(incoming.select("trip_id"), "trip_id", "left_anti")
     added = incoming.join(touched.select("trip_id"), "trip_id", "left_anti")
     merged = kept.unionByName(incoming.select(*OPS_NAMES, "_day"))
-    added_counts = added.groupBy(F.col("_day").alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("merged_rows")).checkpoint(eager=True)
-    merged = merged.checkpoint(eager=True)
+    added_counts = materialize(added.groupBy(F.col("_day").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("merged_rows")), "upsert_added")
+    merged = materialize(merged, "upsert_merged")
     land_parquet_days(merged, landing_root, "_day")
     after = landed_day_counts(spark, landing_root)
     return (after.join(added_counts, "pickup_date", "left")

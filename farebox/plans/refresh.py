@@ -14,7 +14,7 @@ from farebox.operators.rollups import (
 )
 from farebox.operators.weather import clean_weather, home_weather_by_date, join_weather, read_weather_bodies
 from farebox.sources.catalog import register_mart
-from farebox.sources.files import scan_archive, scan_parquet, write_mart
+from farebox.sources.files import materialize, scan_archive, scan_parquet, write_mart
 from farebox.session import scratch_path
 
 STAGES = ["archive_raw", "ops_raw", "ops_daily", "weather_raw", "weather_clean", "joined"]
@@ -68,30 +68,29 @@ def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
 
     The archive is mandatory and checked before anything is written.  The
     archive is scanned, deduplicated and aggregated once, into exact hourly
-    partials that are checkpointed to the shared checkpoint folder; both
-    archive marts derive from them.  When operational trips or weather are
+    partials written to the shared checkpoint folder; both archive marts
+    derive from them.  When operational trips or weather are
     missing or empty, only the joined mart is skipped (an earlier copy stays)
     and the skip is reported; any other error fails the job.
     """
     mart_root = mart_root.rstrip("/")
     result = RefreshResult()
     archive = scan_archive(spark, archive_path)
-    archive, arch_obs = _counted(archive, "archive_raw")
-    partials = archive_partials(clean_archive_trips(archive)).checkpoint(eager=True)
-    result.counts["archive_raw"] = arch_obs.get["rows"]
+    # A bare row count of Parquet reads no column data; counting inside the
+    # cleaning plan instead would stop filters from reaching the scan.
+    result.counts["archive_raw"] = archive.count()
+    partials = materialize(archive_partials(clean_archive_trips(archive)), "archive_partials")
 
     ops = _optional(spark, ops_path)
     weather = _optional(spark, weather_path)
     ops_daily = weather_day = None
     if ops is not None:
-        ops, ops_obs = _counted(ops, "ops_raw")
-        ops_daily = ops_daily_rollup(clean_ops_trips(ops)).checkpoint(eager=True)
-        result.counts["ops_raw"] = ops_obs.get["rows"]
+        result.counts["ops_raw"] = ops.count()
+        ops_daily = materialize(ops_daily_rollup(clean_ops_trips(ops)), "ops_daily")
         result.counts["ops_daily"] = ops_daily.count()
     if weather is not None:
-        weather, w_obs = _counted(weather, "weather_raw")
-        records = read_weather_bodies(weather).checkpoint(eager=True)
-        result.counts["weather_raw"] = w_obs.get["rows"]
+        result.counts["weather_raw"] = weather.count()
+        records = materialize(read_weather_bodies(weather), "weather_records")
         result.counts["weather_clean"] = clean_weather(records).count()
         weather_day = home_weather_by_date(records)
 

@@ -115,3 +115,14 @@ def read_nanosecond_parquet(spark: SparkSession, path: str, schema: T.StructType
             c = to_micros(c)
         cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and
+    return a reader of it.  This cuts the lineage like a checkpoint, but the
+    plan runs only once (an RDD checkpoint of an unpersisted plan runs it
+    twice), and the copy survives the loss of any executor."""
+    from farebox.session import scratch_path
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

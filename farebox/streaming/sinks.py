@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.sources.files import materialize
+
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -19,8 +21,8 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
     Rows of ``batch`` replace stored rows with the same ``keys`` (null equals
     null); other stored rows of the touched partitions are kept, and
     untouched partitions are not rewritten.  The merged rows are
-    checkpointed before the overwrite, since they are read from the same
-    table.  Replaying the same batch leaves the table unchanged.
+    written to the shared checkpoint folder before the overwrite, since they
+    are read from the same table.  Replaying the same batch leaves the table unchanged.
     """
     spark = batch.sparkSession
     try:
@@ -35,7 +37,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
         old = stored.join(touched, partition_col, "left_semi")
         keep = old.join(batch.select(*keys), _null_safe(old, batch.select(*keys), keys), "left_anti")
         rows = keep.unionByName(batch)
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows, "upsert_batch")
     (rows.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
