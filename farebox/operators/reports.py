@@ -216,3 +216,27 @@ def weather_coverage_gaps(ops_daily: DataFrame, weather_by_date: DataFrame) -> D
     return (j.select("pickup_date", F.coalesce("has_trips", F.lit(False)).alias("has_trips"),
                      F.coalesce("has_weather", F.lit(False)).alias("has_weather"))
             .where(F.col("has_trips") != F.col("has_weather")))
+
+
+def archive_payment_mix(clean: DataFrame) -> DataFrame:
+    """Per archive payment type (0 no meter data, 1 card, 2 cash, 3 no charge,
+    4 dispute): trips, revenue, mean tip and the share of tipped trips."""
+    return clean.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_sum("total_amount").alias("total_revenue"),
+        exact_mean("tip_amount").alias("avg_tip"),
+        exact_ratio(F.count(F.when(F.col("tip_amount") > 0, F.lit(1))) * 100,
+                    F.count(F.lit(1))).alias("tipped_pct"))
+
+
+def cbd_congestion_daily(clean: DataFrame) -> DataFrame:
+    """Per pickup date, trips charged the congestion-zone fee, the fee revenue
+    and the charged share of the date's trips."""
+    charged = F.col("cbd_congestion_fee") > 0
+    per_day = clean.groupBy("pickup_date").agg(
+        F.count(F.when(charged, F.lit(1))).alias("charged_trips"),
+        F.round(F.sum(F.when(charged, F.col("cbd_congestion_fee").try_cast("decimal(18,6)"))), 2)
+        .cast("double").alias("fee_revenue"),
+        F.count(F.lit(1)).alias("_all"))
+    return per_day.select("pickup_date", "charged_trips", F.coalesce("fee_revenue", F.lit(0.0)).alias("fee_revenue"),
+                          exact_ratio(F.col("charged_trips") * 100, F.col("_all")).alias("charged_pct"))

@@ -21,8 +21,21 @@ def clean_archive_trips(spark: SparkSession, root: str) -> DataFrame:
     return t.clean_archive(spark, root)
 
 
+def write_quarantine(archive_df: DataFrame, path: str) -> None:
+    """Write the rows the cleaning removes, partitioned by reason, for audit."""
+    (quarantine_archive_trips(archive_df).hint("rebalance", "reason").write.mode("overwrite")
+     .partitionBy("reason").parquet(path))
+
+
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_archive_trips(t.archive(spark, root))
+    """Quarantine the archive beside the clean data and read the rows back."""
+    from farebox.schemas import ARCHIVE_SCHEMA
+    from farebox.session import scratch_path
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(t.archive(spark, root), path)
+    from pyspark.sql import types as T
+    schema = T.StructType(list(ARCHIVE_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def daily_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -121,3 +134,11 @@ def cumulative_month_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_share_of_day(spark: SparkSession, root: str) -> DataFrame:
     return windows.hour_share_of_day(t.hourly(spark, root))
+
+
+def archive_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.archive_payment_mix(t.clean_archive(spark, root))
+
+
+def cbd_congestion_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cbd_congestion_daily(t.clean_archive(spark, root))

@@ -97,6 +97,16 @@ def land_weather_days(records: DataFrame, landing_root: str) -> None:
     land_parquet_days(records.withColumn("_day", F.to_date("date")), landing_root, "_day", fmt="json")
 
 
+def ingest_weather(payloads: DataFrame, landing_root: str) -> dict:
+    """Flatten payloads, land the latest record per business date and city,
+    and report the landed records and the rejected payloads by reason."""
+    from farebox.operators.weather import weather_rejects
+    records = materialize(ingest_weather_records(payloads), "weather_ingest")
+    land_weather_days(records, landing_root)
+    rejected = {r["reason"]: r["rows"] for r in weather_rejects(payloads).collect()}
+    return {"records": records.count(), "rejected": rejected}
+
+
 def read_landed_weather(spark: SparkSession, landing_root: str) -> DataFrame:
     return spark.read.schema(WEATHER_SCHEMA).json(landing_root).select(*WEATHER_NAMES)
 
@@ -168,7 +178,7 @@ def read_landed_ops_query(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_weather_query(spark: SparkSession, root: str) -> DataFrame:
     landing = scratch_path(spark, "landing_weather")
-    land_weather_days(ingest_weather_records(t.weather_payloads(spark, root)), landing)
+    ingest_weather(t.weather_payloads(spark, root), landing)
     return read_landed_weather(spark, landing)
 
 

@@ -558,3 +558,17 @@ WITH q AS ({QUARANTINE_SQL}),
 o AS (SELECT {_OPS_REASON} AS reason FROM ops_trips)
 SELECT 'archive' AS source, reason, CAST(count(*) AS BIGINT) AS rows FROM q GROUP BY 2
 UNION ALL SELECT 'ops', reason, CAST(count(*) AS BIGINT) FROM o WHERE reason IS NOT NULL GROUP BY 2"""
+
+
+ARCHIVE_PAYMENT_MIX_SQL = _with(CLEAN_ARCHIVE_CTE) + f"""
+SELECT payment_type, CAST(count(*) AS BIGINT) AS trips, {d_sum('total_amount')} AS total_revenue,
+       {d_mean('tip_amount')} AS avg_tip,
+       {d_ratio('100 * count(*) FILTER (WHERE tip_amount > 0)', 'count(*)')} AS tipped_pct
+FROM clean GROUP BY 1"""
+
+CBD_CONGESTION_SQL = _with(CLEAN_ARCHIVE_CTE) + f"""
+SELECT pickup_date, CAST(count(*) FILTER (WHERE cbd_congestion_fee > 0) AS BIGINT) AS charged_trips,
+       coalesce(CAST(round(sum({_dec('cbd_congestion_fee')}) FILTER (WHERE cbd_congestion_fee > 0), 2) AS DOUBLE), 0.0)
+         AS fee_revenue,
+       {d_ratio('100 * count(*) FILTER (WHERE cbd_congestion_fee > 0)', 'count(*)')} AS charged_pct
+FROM clean GROUP BY 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import clean_archive_trips, clean_ops_trips
@@ -57,11 +57,6 @@ def _optional(spark: SparkSession, path: str | None) -> DataFrame | None:
         raise
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
                   weather_path: str | None, mart_root: str) -> RefreshResult:
     """Rebuild all marts from all raw data.
@@ -95,9 +90,8 @@ def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
         weather_day = home_weather_by_date(records)
 
     if result.counts.get("ops_raw", 0) > 0 and result.counts.get("weather_raw", 0) > 0:
-        joined, j_obs = _counted(join_weather(ops_daily, weather_day), "joined")
-        write_mart(joined, f"{mart_root}/trips_with_weather", "pickup_date")
-        result.counts["joined"] = j_obs.get["rows"]
+        write_mart(join_weather(ops_daily, weather_day), f"{mart_root}/trips_with_weather", "pickup_date")
+        result.counts["joined"] = spark.read.parquet(f"{mart_root}/trips_with_weather").count()
         result.joined_written = True
     else:
         result.counts["joined"] = 0

@@ -52,3 +52,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder path under the shared checkpoint folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/farebox/{name}/{uuid.uuid4().hex}"
+
+
+def cluster_conf(shuffle_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings sized for a cluster run whose largest shuffle moves about
+    ``shuffle_bytes`` (the archive deduplication moves the filtered archive
+    once).  Adaptive execution coalesces small partitions and splits skewed
+    ones at run time; the initial partition count only has to be large
+    enough that no partition exceeds executor memory."""
+    partitions = max(200, -(-shuffle_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024 ** 2),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
