@@ -28,9 +28,8 @@ LANDED_TEXT_SCHEMA = T.StructType(list(OPS_SCHEMA.fields) + [
 def slice_day(df: DataFrame, day: dt.date, ts_col: str = "pickup_datetime") -> DataFrame:
     """Rows whose timestamp falls on ``day``: a half-open range on the bare
     column, which pushes down to Parquet statistics and database indexes."""
-    start = dt.datetime.combine(day, dt.time())
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
+    lo = F.lit(f"{day:%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{day + dt.timedelta(days=1):%Y-%m-%d} 00:00:00").cast("timestamp_ntz")
     return df.where((F.col(ts_col) >= lo) & (F.col(ts_col) < hi))
 
 

@@ -64,3 +64,21 @@ def test_join_keeps_days_when_weather_dates_are_unique(spark):
     joined = join_weather(days, weather)
     assert joined.count() == 10
     assert joined.where("weather_condition is not null").count() == 5
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from farebox.plans import analytics, archive, landing, ops, weather
+    from farebox.plans import tables as t
+    from tests.conftest import data_root
+    root = data_root("sf0.001")
+    queries = [archive.daily_mart, archive.hourly_mart, weather.flatten_weather, ops.late_ops_trips,
+               analytics.trips_asof_weather, ops.ops_hourly_rollup]
+    base = [sorted(q(spark, root).collect()) for q in queries]
+    day = sorted(landing.slice_day(t.ops(spark, root), dt.date(2025, 8, 15)).collect())
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [sorted(q(spark, root).collect()) for q in queries] == base
+        assert sorted(landing.slice_day(t.ops(spark, root), dt.date(2025, 8, 15)).collect()) == day
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
