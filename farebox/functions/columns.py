@@ -81,17 +81,43 @@ def exact_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column
     return F.when(d != 0, signed / F.lit(float(scale)))
 
 
+def decimal_parts(x: str | Column) -> tuple[Column, Column]:
+    """The exact ``DECIMAL(18,6)`` value of a double as (cents, millionths
+    beyond the cents), two longs whose sums never overflow at any data size.
+
+    A double within a hair of a whole number of cents (every value written
+    with at most two decimals) is split with double arithmetic alone: its
+    decimal value is exactly that number of cents.  Any other value takes
+    the decimal cast.  NaN and infinities give nulls.
+    """
+    c = _col(x)
+    k = F.rint(c * F.lit(100.0))
+    fast = (F.abs(c) < F.lit(1e7)) & (F.abs(c * F.lit(100.0) - k) < F.lit(1e-6))
+    micros = (as_decimal(c) * F.lit(MICROS_PER_UNIT)).cast("long")
+    slow_cents = F.call_function("div", micros, F.lit(10_000))
+    cents = F.when(fast, k.cast("long")).otherwise(slow_cents)
+    rest = F.when(fast, F.lit(0).cast("long")).otherwise(micros - slow_cents * F.lit(10_000))
+    return cents, rest
+
+
+def units_of(cents_sum: Column, rest_sum: Column) -> Column:
+    """Millionths, as an exact integer, from summed cents and remainders."""
+    return cents_sum.cast("decimal(38,0)") * F.lit(10_000) + rest_sum.cast("decimal(38,0)")
+
+
 def exact_sum(x: str | Column, places: int = 2) -> Column:
     """Aggregate: the decimal sum of a double column, rounded half up."""
-    return F.round(F.sum(as_decimal(x)), places).cast("double")
+    cents, rest = decimal_parts(x)
+    total = units_of(F.sum(cents), F.sum(rest))
+    return F.when(F.count(cents) > 0, exact_ratio(total, F.lit(MICROS_PER_UNIT), places))
 
 
 def exact_mean(x: str | Column, places: int = 2) -> Column:
     """Aggregate: the exact mean of the non-null decimal values, rounded half up.
     Null when there is no non-null value."""
-    d = as_decimal(x)
-    total_units = F.sum((d * F.lit(MICROS_PER_UNIT)).cast("decimal(38,0)"))
-    return exact_ratio(total_units, F.count(d) * F.lit(MICROS_PER_UNIT), places)
+    cents, rest = decimal_parts(x)
+    total = units_of(F.sum(cents), F.sum(rest))
+    return exact_ratio(total, F.count(cents) * F.lit(MICROS_PER_UNIT), places)
 
 
 def business_date(utc_ts: str | Column, zone: str = "+05:30", lag_days: int = 1) -> Column:

@@ -12,37 +12,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import (
-    MICROS_PER_UNIT, as_decimal, duration_seconds, exact_mean, exact_ratio, exact_sum,
+    MICROS_PER_UNIT, decimal_parts, duration_seconds, exact_mean, exact_ratio, exact_sum, units_of,
 )
 from farebox.operators.cleaning import ARCHIVE, OPS, TripSource
 
 
-def _units(decimal_sum):
-    return (decimal_sum * F.lit(MICROS_PER_UNIT)).cast("decimal(38,0)")
-
-
 def trip_partials(clean: DataFrame, source: TripSource, keys: list[str]) -> DataFrame:
-    """Exact, regroupable partial aggregates of cleaned trips by ``keys``."""
+    """Exact, regroupable partial aggregates of cleaned trips by ``keys``:
+    counts, sums of cents and of sub-cent remainders (longs), and whole-second
+    duration totals."""
     secs = duration_seconds(source.pickup, source.dropoff)
-    return clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(as_decimal("trip_distance")).alias("dist_sum"),
-        F.count(as_decimal("trip_distance")).alias("dist_n"),
-        F.sum(as_decimal(source.fare)).alias("fare_sum"),
-        F.count(as_decimal(source.fare)).alias("fare_n"),
-        F.sum(as_decimal("total_amount")).alias("rev_sum"),
-        F.sum(secs).alias("secs_sum"),
-    )
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for name, column in (("dist", "trip_distance"), ("fare", source.fare), ("rev", "total_amount")):
+        cents, rest = decimal_parts(column)
+        aggs += [F.sum(cents).alias(f"{name}_c"), F.sum(rest).alias(f"{name}_r"),
+                 F.count(cents).alias(f"{name}_n")]
+    aggs.append(F.sum(secs).alias("secs_sum"))
+    return clean.groupBy(*keys).agg(*aggs)
+
+
+PARTIAL_SUMS = ["n", "dist_c", "dist_r", "dist_n", "fare_c", "fare_r", "fare_n", "rev_c", "rev_r", "rev_n",
+                "secs_sum"]
 
 
 def regroup_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
-    return partials.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in ["n", "dist_sum", "dist_n", "fare_sum", "fare_n", "rev_sum",
-                                      "secs_sum"]])
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in PARTIAL_SUMS])
+
+
+def _mean_of(name: str):
+    return exact_ratio(units_of(F.col(f"{name}_c"), F.col(f"{name}_r")),
+                       F.col(f"{name}_n") * F.lit(MICROS_PER_UNIT))
 
 
-def _mean_of(sum_col: str, n_col: str):
-    return exact_ratio(_units(F.col(sum_col)), F.col(n_col) * F.lit(MICROS_PER_UNIT))
+def _sum_of(name: str):
+    return F.when(F.col(f"{name}_n") > 0,
+                  exact_ratio(units_of(F.col(f"{name}_c"), F.col(f"{name}_r")), F.lit(MICROS_PER_UNIT)))
 
 
 def archive_partials(clean: DataFrame) -> DataFrame:
@@ -55,9 +59,9 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
     return daily.select(
         "pickup_date", "pickup_month",
         F.col("n").alias("total_trips"),
-        _mean_of("dist_sum", "dist_n").alias("avg_distance_miles"),
-        _mean_of("fare_sum", "fare_n").alias("avg_fare"),
-        F.round("rev_sum", 2).cast("double").alias("total_revenue"),
+        _mean_of("dist").alias("avg_distance_miles"),
+        _mean_of("fare").alias("avg_fare"),
+        _sum_of("rev").alias("total_revenue"),
         exact_ratio(F.col("secs_sum"), F.col("n") * 60).alias("avg_duration_mins"),
     )
 
@@ -67,8 +71,8 @@ def hourly_from_partials(partials: DataFrame) -> DataFrame:
     return hourly.select(
         "pickup_date", "pickup_hour",
         F.col("n").alias("total_trips"),
-        _mean_of("fare_sum", "fare_n").alias("avg_fare"),
-        F.round("rev_sum", 2).cast("double").alias("total_revenue"),
+        _mean_of("fare").alias("avg_fare"),
+        _sum_of("rev").alias("total_revenue"),
     )
 
 

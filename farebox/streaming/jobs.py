@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.columns import MICROS_PER_UNIT, as_decimal, duration_seconds, exact_ratio
+from farebox.functions.columns import MICROS_PER_UNIT, decimal_parts, duration_seconds, exact_ratio, units_of
 from farebox.operators.cleaning import ARCHIVE, OPS, clean_archive_trips, clean_ops_trips
 from farebox.operators.quality import late_ops_trips
 from farebox.operators.weather import flatten_weather, latest_per_date_city
@@ -24,9 +24,19 @@ from farebox.sources.files import day_partition_columns
 from farebox.streaming.sinks import upsert_partitions
 
 
-def _mean(sum_col: str, n_col: str):
-    return exact_ratio((F.col(sum_col) * F.lit(MICROS_PER_UNIT)).cast("decimal(38,0)"),
-                       F.col(n_col) * F.lit(MICROS_PER_UNIT))
+def _parts(name: str, column: str) -> list:
+    cents, rest = decimal_parts(column)
+    return [F.sum(cents).alias(f"{name}_c"), F.sum(rest).alias(f"{name}_r"), F.count(cents).alias(f"{name}_n")]
+
+
+def _mean(name: str):
+    return exact_ratio(units_of(F.col(f"{name}_c"), F.col(f"{name}_r")),
+                       F.col(f"{name}_n") * F.lit(MICROS_PER_UNIT))
+
+
+def _sum(name: str):
+    return F.when(F.col(f"{name}_n") > 0,
+                  exact_ratio(units_of(F.col(f"{name}_c"), F.col(f"{name}_r")), F.lit(MICROS_PER_UNIT)))
 
 
 def _start(frame: DataFrame, batch_fn, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -41,10 +51,8 @@ def ops_daily_state(trips: DataFrame) -> DataFrame:
     clean = clean_ops_trips(trips)
     return clean.groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(as_decimal("trip_distance")).alias("dist_sum"), F.count(as_decimal("trip_distance")).alias("dist_n"),
-        F.sum(as_decimal("fare_amount")).alias("fare_sum"), F.count(as_decimal("fare_amount")).alias("fare_n"),
-        F.sum(as_decimal("tip_amount")).alias("tip_sum"), F.count(as_decimal("tip_amount")).alias("tip_n"),
-        F.sum(as_decimal("total_amount")).alias("rev_sum"),
+        *_parts("dist", "trip_distance"), *_parts("fare", "fare_amount"), *_parts("tip", "tip_amount"),
+        *_parts("rev", "total_amount"),
         F.sum(duration_seconds(OPS.pickup, OPS.dropoff)).alias("secs_sum"))
 
 
@@ -54,10 +62,10 @@ def start_ops_daily_rollup(trips: DataFrame, output: str, checkpoint: str,
     def write(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.select(
             "pickup_date", F.col("n").alias("total_trips"),
-            _mean("dist_sum", "dist_n").alias("avg_distance_miles"),
-            _mean("fare_sum", "fare_n").alias("avg_fare"),
-            _mean("tip_sum", "tip_n").alias("avg_tip"),
-            F.round("rev_sum", 2).cast("double").alias("total_revenue"),
+            _mean("dist").alias("avg_distance_miles"),
+            _mean("fare").alias("avg_fare"),
+            _mean("tip").alias("avg_tip"),
+            _sum("rev").alias("total_revenue"),
             exact_ratio(F.col("secs_sum"), F.col("n") * 60).alias("avg_duration_mins"))
         upsert_partitions(rows, output, ["pickup_date"], "pickup_date")
     return _start(ops_daily_state(trips), write, checkpoint, available_now, "ops_daily_rollup")
@@ -69,13 +77,12 @@ def start_hourly_mart(archive: DataFrame, output: str, checkpoint: str,
     identical to one seen before in the stream counts once, however late."""
     clean = clean_archive_trips(archive)
     state = clean.groupBy("pickup_date", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(as_decimal(ARCHIVE.fare)).alias("fare_sum"),
-        F.count(as_decimal(ARCHIVE.fare)).alias("fare_n"), F.sum(as_decimal("total_amount")).alias("rev_sum"))
+        F.count(F.lit(1)).alias("n"), *_parts("fare", ARCHIVE.fare), *_parts("rev", "total_amount"))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.select("pickup_date", "pickup_hour", F.col("n").alias("total_trips"),
-                            _mean("fare_sum", "fare_n").alias("avg_fare"),
-                            F.round("rev_sum", 2).cast("double").alias("total_revenue"))
+                            _mean("fare").alias("avg_fare"),
+                            _sum("rev").alias("total_revenue"))
         upsert_partitions(rows, output, ["pickup_date", "pickup_hour"], "pickup_date")
     return _start(state, write, checkpoint, available_now, "hourly_mart")
 
@@ -97,11 +104,11 @@ def start_zone_windows(trips: DataFrame, output: str, checkpoint: str, minutes:
     """Clean pickups and revenue per zone in fixed windows of pickup time."""
     clean = clean_ops_trips(trips)
     state = clean.groupBy("pickup_location_id", F.window("pickup_datetime", f"{minutes} minutes")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum(as_decimal("total_amount")).alias("rev_sum"))
+        F.count(F.lit(1)).alias("trips"), *_parts("rev", "total_amount"))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.select("pickup_location_id", F.col("window.start").alias("window_start"), "trips",
-                            F.round("rev_sum", 2).cast("double").alias("revenue"))
+                            _sum("rev").alias("revenue"))
         rows = rows.withColumn("window_date", F.to_date("window_start"))
         upsert_partitions(rows, output, ["pickup_location_id", "window_start"], "window_date")
     return _start(state, write, checkpoint, available_now, "zone_windows")
