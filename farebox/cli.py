@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--archive", required=True)
     r.add_argument("--ops")
     r.add_argument("--weather")
+    r.add_argument("--weather-json", action="store_true", help="the weather path is a folder of JSON files")
     r.add_argument("--mart-root", required=True)
     g = sub.add_parser("register")
     g.add_argument("--mart-root", required=True)
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = _session(f"farebox-{a.job}")
     if a.job == "refresh":
-        res = refresh.refresh_marts(spark, a.archive, a.ops, a.weather, a.mart_root)
+        res = refresh.refresh_marts(spark, a.archive, a.ops, a.weather, a.mart_root, weather_json=a.weather_json)
         print(json.dumps({"stages": res.counts, "joined_written": res.joined_written, "skipped": res.skipped}))
     elif a.job == "register":
         refresh.register_marts(spark, a.mart_root, a.database).show(1000, truncate=False)

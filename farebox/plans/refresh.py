@@ -14,7 +14,8 @@ from farebox.operators.rollups import (
 )
 from farebox.operators.weather import clean_weather, home_weather_by_date, join_weather, read_weather_bodies
 from farebox.sources.catalog import register_mart
-from farebox.sources.files import materialize, scan_archive, scan_parquet, write_mart
+from farebox.schemas import WEATHER_NAMES, WEATHER_SCHEMA
+from farebox.sources.files import materialize, scan_archive, scan_json, scan_parquet, write_mart
 from farebox.session import scratch_path
 
 STAGES = ["archive_raw", "ops_raw", "ops_daily", "weather_raw", "weather_clean", "joined"]
@@ -57,8 +58,24 @@ def _optional(spark: SparkSession, path: str | None) -> DataFrame | None:
         raise
 
 
+def _weather_records(spark: SparkSession, path: str | None, weather_json: bool) -> DataFrame | None:
+    """Weather records with their file path, from a folder of landed JSON
+    files (one object per file, indented or not) or from a table of
+    ``(file_path, body)`` rows."""
+    if not weather_json:
+        files = _optional(spark, path)
+        return None if files is None else read_weather_bodies(files)
+    try:
+        df = scan_json(spark, path, WEATHER_SCHEMA, multiline=True)
+        return df.select(F.col("_metadata.file_path").alias("file_path"), *WEATHER_NAMES)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return None
+        raise
+
+
 def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
-                  weather_path: str | None, mart_root: str) -> RefreshResult:
+                  weather_path: str | None, mart_root: str, weather_json: bool = False) -> RefreshResult:
     """Rebuild all marts from all raw data.
 
     The archive is mandatory and checked before anything is written.  The
@@ -77,15 +94,15 @@ def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
     partials = materialize(archive_partials(clean_archive_trips(archive)), "archive_partials")
 
     ops = _optional(spark, ops_path)
-    weather = _optional(spark, weather_path)
+    weather = _weather_records(spark, weather_path, weather_json)
     ops_daily = weather_day = None
     if ops is not None:
         result.counts["ops_raw"] = ops.count()
         ops_daily = materialize(ops_daily_rollup(clean_ops_trips(ops)), "ops_daily")
         result.counts["ops_daily"] = ops_daily.count()
     if weather is not None:
-        result.counts["weather_raw"] = weather.count()
-        records = materialize(read_weather_bodies(weather), "weather_records")
+        records = materialize(weather, "weather_records")
+        result.counts["weather_raw"] = records.count()
         result.counts["weather_clean"] = clean_weather(records).count()
         weather_day = home_weather_by_date(records)
 

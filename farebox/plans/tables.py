@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.cleaning import clean_archive_trips, clean_ops_trips
-from farebox.operators.rollups import (
-    archive_partials, daily_from_partials, hourly_from_partials, ops_daily_rollup,
-)
+from farebox.operators.rollups import daily_rollup, hourly_rollup, ops_daily_rollup
 from farebox.operators.weather import home_weather_by_date, join_weather, read_weather_bodies
 from farebox.sources.files import scan_archive, scan_parquet
 
@@ -45,11 +43,11 @@ def clean_ops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
-    return daily_from_partials(archive_partials(clean_archive(spark, root)))
+    return daily_rollup(clean_archive(spark, root))
 
 
 def hourly(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_from_partials(archive_partials(clean_archive(spark, root)))
+    return hourly_rollup(clean_archive(spark, root))
 
 
 def ops_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -147,3 +147,17 @@ def test_nightly_refresh_resumes(spark):
     final = landing.nightly_refresh(spark, ops, files, f"{base}/landing", f"{base}/state")
     fresh_run = landing.nightly_refresh(spark, ops, files, f"{fresh()}/landing", f"{fresh()}/state")
     assert sorted(final.collect()) == sorted(fresh_run.collect())
+
+
+def test_refresh_reads_a_folder_of_weather_files(spark):
+    root = data_root("sf0.001")
+    folder = fresh()
+    for r in t.weather_files(spark, root).collect():
+        name = r.file_path.replace("/", "_")
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(r.body)
+    a = refresh.refresh_marts(spark, f"{root}/archive_trips.parquet", f"{root}/ops_trips.parquet", folder,
+                              os.path.join(fresh(), "m"), weather_json=True)
+    b = refresh.refresh_marts(spark, f"{root}/archive_trips.parquet", f"{root}/ops_trips.parquet",
+                              f"{root}/weather_files.parquet", os.path.join(fresh(), "m"))
+    assert a.counts == b.counts and a.joined_written
