@@ -37,21 +37,39 @@ def city_key(c: str | Column) -> Column:
     return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
-def _payload_checks(payload: str = "payload"):
-    v = F.try_parse_json(F.col(payload))
+def _checks_of(v: Column) -> tuple[Column, Column]:
+    """(is one JSON object, all required fields present and well typed) of a
+    parsed payload."""
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     present = F.lit(True)
     for _, path, kind in REQUIRED_PATHS:
         probe = "number" if kind == "integer" else kind
         present = present & json_field(v, path, probe).isNotNull()
+    return is_object, present
+
+
+def _payload_checks(payload: str = "payload"):
+    v = F.try_parse_json(F.col(payload))
+    is_object, present = _checks_of(v)
     return v, is_object, present
 
 
+def _accepted(payload: str = "payload") -> Column:
+    """Whether a payload is accepted, parsing it once.  Filters get no common
+    subexpression elimination, so the parsed document is bound once through
+    a one-element array instead of being re-parsed for every field test."""
+    def test(v: Column) -> Column:
+        is_object, present = _checks_of(v)
+        return is_object & present
+    checked = F.transform(F.array(F.try_parse_json(F.col(payload))), test)
+    return F.col(payload).isNotNull() & F.coalesce(F.element_at(checked, 1), F.lit(False))
+
+
 def flatten_columns(payload: str = "payload", fetched_at: str = "fetched_at",
                     city: str = "city", zone: str = "+05:30") -> tuple[Column, list[Column]]:
     """(accepted, the twelve record columns) for a table of raw payloads."""
-    v, is_object, present = _payload_checks(payload)
-    accepted = F.col(payload).isNotNull() & is_object & present
+    v = F.try_parse_json(F.col(payload))
+    accepted = _accepted(payload)
     cols = [
         F.date_format(business_date(fetched_at, zone), "yyyy-MM-dd").alias("date"),
         F.date_format(local_time(fetched_at, zone), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
