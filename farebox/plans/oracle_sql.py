@@ -572,3 +572,12 @@ SELECT pickup_date, CAST(count(*) FILTER (WHERE cbd_congestion_fee > 0) AS BIGIN
          AS fee_revenue,
        {d_ratio('100 * count(*) FILTER (WHERE cbd_congestion_fee > 0)', 'count(*)')} AS charged_pct
 FROM clean GROUP BY 1"""
+
+SCAN_ARCHIVE_SQL = f"SELECT {ARCHIVE_COLS} FROM archive_trips"
+
+REGISTERED_PARTITIONS_SQL = _with(CLEAN_ARCHIVE_CTE, DAILY_CTE, HOURLY_CTE, *_MART_BASE) + """
+SELECT 'trips_daily' AS mart, CAST(pickup_month AS VARCHAR) AS partition_value, CAST(count(*) AS BIGINT) AS rows
+FROM daily GROUP BY 2
+UNION ALL SELECT 'trips_hourly', strftime(pickup_date, '%Y-%m-%d'), CAST(count(*) AS BIGINT) FROM hourly GROUP BY 2
+UNION ALL SELECT 'trips_with_weather', strftime(pickup_date, '%Y-%m-%d'), CAST(count(*) AS BIGINT)
+FROM joined GROUP BY 2"""

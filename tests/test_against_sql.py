@@ -63,6 +63,8 @@ CASES = [
     ("ingest_weather", landing.ingest_weather_query, q.INGEST_WEATHER_SQL, None, False),
     ("nightly_refresh", landing.nightly_refresh_query, q.NIGHTLY_REFRESH_SQL, None, False),
     ("refresh_marts", refresh.refresh_marts_query, q.REFRESH_STAGES_SQL, None, False),
+    ("register_marts", refresh.register_marts_query, q.REGISTERED_PARTITIONS_SQL, None, False),
+    ("scan_archive_trips", archive.scan_archive_trips, q.SCAN_ARCHIVE_SQL, None, False),
     ("land_ops_day", landing.land_ops_day_query, q.LAND_DAY_SQL, None, False),
     ("backfill_ops_days", landing.backfill_ops_days_query, q.BACKFILL_SQL, None, False),
     ("read_landed_ops", landing.read_landed_ops_query, q.READ_LANDED_SQL, None, False),
