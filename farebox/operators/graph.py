@@ -13,14 +13,15 @@ def zone_edges(trips: DataFrame, src: str = "pickup_location_id", dst: str = "dr
 
 
 def zone_flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   max_iter: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+                   max_iter: int = 1000, broadcast_nodes: int = 1_000_000, write_every: int = 4) -> DataFrame:
     """Fixed point of r(v) = (1-d)/N + d (sum_u r(u) w(u,v)/out(u) + sum over
     dangling u of r(u)/N), from r = 1/N, until the L1 change is below ``tol``.
 
     Each step is a join of the ranks to the out-weight-normalised edges and a
-    regroup by destination; the dangling mass is a scalar aggregate.  The
-    rank table is checkpointed to the shared checkpoint folder every few steps
-    so the plan stays short and a lost executor never replays the iteration.
+    regroup by destination; the dangling mass and the change come from one
+    aggregate per step.  Ranks are cached, and every ``write_every`` steps
+    written to the shared checkpoint folder, so plans stay a few steps long
+    and a lost executor replays at most those steps.
     """
     from farebox.sources.files import materialize
     spark = edges.sparkSession
@@ -30,26 +31,33 @@ def zone_flow_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
     probs = materialize(e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")),
-                        "zone_edge_probs")
+                        "zone_edge_probs").cache()
     nodes = materialize(nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("_d")), "node", "left")
-                        .select("node", F.col("_d").isNull().alias("dangling")), "zone_nodes")
+                        .select("node", F.col("_d").isNull().alias("dangling")), "zone_nodes").cache()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "location_id int, rank double")
+    # Rank tables hold one row per node; broadcast them only when the node
+    # count, measured above, is small enough, and shuffle otherwise.
+    small = n <= broadcast_nodes
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     rank = nodes.select("node", "dangling", F.lit(1.0 / n).alias("r")).cache()
     dangling_mass = rank.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     for i in range(max_iter):
-        flow = (rank.join(probs, rank["node"] == probs["src"])
+        flow = (probs.join(side(rank.select(F.col("node").alias("src"), "r")), "src")
                 .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("in")))
-        new = (nodes.join(flow, nodes["node"] == flow["dst"], "left")
+        new = (nodes.join(side(flow.withColumnRenamed("dst", "node")), "node", "left")
                .select("node", "dangling",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.coalesce("in", F.lit(0.0)) + F.lit(dangling_mass / n)))
                        .alias("r")))
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = (new.alias("a").join(rank.alias("b"), "node")
-                 .agg(F.sum(F.abs(F.col("a.r") - F.col("b.r"))).alias("change"),
-                      F.coalesce(F.sum(F.when(F.col("a.dangling"), F.col("a.r"))), F.lit(0.0)).alias("dm"))
+        new = (materialize(new, "zone_rank_step") if (i + 1) % write_every == 0 else new).cache()
+        stats = (new.join(side(rank.select("node", F.col("r").alias("old"))), "node")
+                 .agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("change"),
+                      F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dm"))
                  .first())
         rank.unpersist()
         rank = new
