@@ -34,7 +34,7 @@ def parse_date(s: str | Column) -> Column:
     """A ``yyyy-M-d`` text (four-digit year, one- or two-digit month and day,
     nothing else) as a date; anything else, or an impossible date, is null."""
     text = _col(s)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"),
                   F.try_to_date(text, "yyyy-M-d"))
 
 
