@@ -128,3 +128,32 @@ def test_models_train_and_report(spark):
     assert forecast.where("predicted_trips < 0").count() == 0
     flags = models.fare_anomaly_flags(t.clean_archive(spark, root))
     assert flags.where("score <= 6").count() == 0
+
+
+def test_zone_rank_on_archive_matches_numpy(spark, clean):
+    edges = graph.zone_edges(clean)
+    got = {r.location_id: r.rank for r in graph.zone_flow_rank(edges).collect()}
+    rows = edges.collect()
+    nodes = sorted({r.src for r in rows} | {r.dst for r in rows})
+    index = {z: i for i, z in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for r in rows:
+        w[index[r.src], index[r.dst]] += r.w
+    out = w.sum(axis=1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    rank = np.full(n, 1.0 / n)
+    while True:
+        new = 0.15 / n + 0.85 * (rank @ p + rank[out == 0].sum() / n)
+        change = np.abs(new - rank).sum()
+        rank = new
+        if change < 1e-10:
+            break
+    assert set(got) == set(nodes)
+    assert max(abs(got[z] - rank[index[z]]) for z in nodes) < 1e-9
+
+
+def test_duration_model_reports_held_out_metrics(spark):
+    m = {r.metric: r.value for r in analytics.trip_duration_model(spark, data_root("sf0.01")).collect()}
+    assert m["test_rows"] > 0 and m["train_rows"] > 4 * m["test_rows"] * 0.5
+    assert m["test_rmse"] >= m["test_mae"] >= 0
