@@ -43,6 +43,14 @@ def land_ops_day(trips: DataFrame, landing_root: str, day: dt.date) -> None:
     land_parquet_days(rows, landing_root, "_day")
 
 
+def land_day_from_database(spark: SparkSession, url: str, table: str, day: dt.date, landing_root: str,
+                           slices: int = 8, options: dict | None = None) -> None:
+    """Extract one pickup day from the trip database in ``slices`` parallel
+    time ranges and land it as that day's partition."""
+    from farebox.sources.jdbc import extract_day
+    land_ops_day(extract_day(spark, url, table, day, slices, options), landing_root, day)
+
+
 def backfill_ops_days(trips: DataFrame, landing_root: str) -> None:
     """Land every pickup day present at once, each into its own partition.
 

@@ -161,3 +161,13 @@ def test_refresh_reads_a_folder_of_weather_files(spark):
     b = refresh.refresh_marts(spark, f"{root}/archive_trips.parquet", f"{root}/ops_trips.parquet",
                               f"{root}/weather_files.parquet", os.path.join(fresh(), "m"))
     assert a.counts == b.counts and a.joined_written
+
+
+def test_day_slices_cover_the_day_without_overlap():
+    from farebox.sources.jdbc import day_slices
+    preds = day_slices(dt.date(2025, 8, 15), 4)
+    assert len(preds) == 4
+    assert preds[0].startswith('"pickup_datetime" >= TIMESTAMP \'2025-08-15 00:00:00.000000\'')
+    assert preds[-1].endswith('"pickup_datetime" < TIMESTAMP \'2025-08-16 00:00:00.000000\'')
+    bounds = [(p.split("'")[1], p.split("'")[3]) for p in preds]
+    assert all(bounds[i][1] == bounds[i + 1][0] for i in range(3))
