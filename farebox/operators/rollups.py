@@ -54,9 +54,8 @@ def archive_partials(clean: DataFrame) -> DataFrame:
     return trip_partials(clean, ARCHIVE, ["pickup_date", "pickup_month", "pickup_hour"])
 
 
-def daily_from_partials(partials: DataFrame) -> DataFrame:
-    daily = regroup_partials(partials, ["pickup_date", "pickup_month"])
-    return daily.select(
+def _daily_columns(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "pickup_date", "pickup_month",
         F.col("n").alias("total_trips"),
         _mean_of("dist").alias("avg_distance_miles"),
@@ -66,9 +65,8 @@ def daily_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def hourly_from_partials(partials: DataFrame) -> DataFrame:
-    hourly = regroup_partials(partials, ["pickup_date", "pickup_hour"])
-    return hourly.select(
+def _hourly_columns(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "pickup_date", "pickup_hour",
         F.col("n").alias("total_trips"),
         _mean_of("fare").alias("avg_fare"),
@@ -76,14 +74,22 @@ def hourly_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def daily_from_partials(partials: DataFrame) -> DataFrame:
+    return _daily_columns(regroup_partials(partials, ["pickup_date", "pickup_month"]))
+
+
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    return _hourly_columns(regroup_partials(partials, ["pickup_date", "pickup_hour"]))
+
+
 def daily_rollup(clean: DataFrame) -> DataFrame:
     """Archive daily mart rows from cleaned archive trips."""
-    return daily_from_partials(trip_partials(clean, ARCHIVE, ["pickup_date", "pickup_month"]))
+    return _daily_columns(trip_partials(clean, ARCHIVE, ["pickup_date", "pickup_month"]))
 
 
 def hourly_rollup(clean: DataFrame) -> DataFrame:
     """Archive hourly mart rows from cleaned archive trips."""
-    return hourly_from_partials(trip_partials(clean, ARCHIVE, ["pickup_date", "pickup_hour"]))
+    return _hourly_columns(trip_partials(clean, ARCHIVE, ["pickup_date", "pickup_hour"]))
 
 
 def ops_daily_rollup(clean: DataFrame) -> DataFrame:

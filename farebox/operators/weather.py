@@ -133,14 +133,16 @@ def read_weather_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     """Parse landed weather file bodies against the declared schema.
 
     A body that is not one complete JSON object gives nulls in all twelve
-    fields; a mistyped value gives null in its field only.
+    fields; a mistyped value gives null in its field only.  The parsed record
+    is unpacked by a generator, so later filters on its fields stay above it
+    and each body is parsed once.
     """
     is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col(body))).startswith("OBJECT"),
                            F.lit(False))
-    parsed = F.when(is_object, F.from_json(F.col(body), WEATHER_SCHEMA))
+    parsed = F.when(is_object, F.from_json(F.col(body), WEATHER_SCHEMA)).otherwise(
+        F.lit(None).cast(WEATHER_SCHEMA))
     others = [c for c in files.columns if c != body]
-    return files.select(*others, parsed.alias("_r")).select(
-        *others, *[F.col(f"_r.{n}").alias(n) for n in WEATHER_NAMES])
+    return files.select(*others, F.inline(F.array(parsed)))
 
 
 def clean_weather(records: DataFrame) -> DataFrame:
