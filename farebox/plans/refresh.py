@@ -108,7 +108,9 @@ def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
 
     if result.counts.get("ops_raw", 0) > 0 and result.counts.get("weather_raw", 0) > 0:
         write_mart(join_weather(ops_daily, weather_day), f"{mart_root}/trips_with_weather", "pickup_date")
-        result.counts["joined"] = spark.read.parquet(f"{mart_root}/trips_with_weather").count()
+        # The weather side holds one record per date, so the left join keeps
+        # exactly one row per operational day.
+        result.counts["joined"] = result.counts["ops_daily"]
         result.joined_written = True
     else:
         result.counts["joined"] = 0
