@@ -16,8 +16,12 @@ import json
 from pyspark.sql import SparkSession
 
 
-def _session(app: str) -> SparkSession:
-    spark = SparkSession.builder.appName(app).getOrCreate()
+def _session(app: str, master: str | None) -> SparkSession:
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = (builder.master(master).config("spark.ui.enabled", "false")
+                   .config("spark.ui.showConsoleProgress", "false"))
+    spark = builder.getOrCreate()
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     return spark
 
@@ -27,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     from farebox.sources.files import scan_parquet
 
     p = argparse.ArgumentParser(prog="farebox")
+    p.add_argument("--master", help="Spark master, when not launched by spark-submit")
     sub = p.add_subparsers(dest="job", required=True)
     r = sub.add_parser("refresh")
     r.add_argument("--archive", required=True)
@@ -49,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     w.add_argument("--landing-root", required=True)
     a = p.parse_args(argv)
 
-    spark = _session(f"farebox-{a.job}")
+    spark = _session(f"farebox-{a.job}", a.master)
     if a.job == "refresh":
         res = refresh.refresh_marts(spark, a.archive, a.ops, a.weather, a.mart_root, weather_json=a.weather_json)
         print(json.dumps({"stages": res.counts, "joined_written": res.joined_written, "skipped": res.skipped}))
