@@ -320,15 +320,6 @@ SELECT {OPS_COLS}, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pi
        CAST(day(pickup_datetime) AS INTEGER) AS day
 FROM ops_trips WHERE pickup_datetime IS NOT NULL"""
 
-RECOVER_NANOS_SQL = f"SELECT {OPS_COLS} FROM ops_trips"
-
-UPSERT_SQL = """
-SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS rows,
-       CAST(count(*) FILTER (WHERE created_at >= CAST(CAST(pickup_datetime AS DATE) + INTERVAL 1 DAY AS TIMESTAMP))
-            AS BIGINT) AS merged_rows
-FROM ops_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
-
-STREAM_LAND_SQL = BACKFILL_SQL
 
 
 # ---- weather ---------------------------------------------------------------
@@ -529,11 +520,6 @@ best AS (
 SELECT c.trip_id, b.fetched_at AS obs_fetched_at, b.temperature_f, b.weather_condition
 FROM clean_ops c LEFT JOIN (SELECT * FROM best WHERE rn = 1) b USING (trip_id)"""
 
-STREAM_ZONE_WINDOWS_SQL = _with(CLEAN_OPS_CTE) + f"""
-SELECT pickup_location_id, time_bucket(INTERVAL 15 MINUTE, pickup_datetime) AS window_start,
-       CAST(count(*) AS BIGINT) AS trips, {d_sum('total_amount')} AS revenue
-FROM clean_ops GROUP BY 1, 2"""
-
 _ARCHIVE_REASON = f"""CASE WHEN NOT coalesce(passenger_count > 0, false) THEN 'bad_passenger_count'
        WHEN NOT {_ok('trip_distance')} THEN 'bad_trip_distance'
        WHEN NOT {_ok('total_amount')} THEN 'bad_total_amount'
