@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -88,26 +89,43 @@ def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
     mart_root = mart_root.rstrip("/")
     result = RefreshResult()
     archive = scan_archive(spark, archive_path)
-    # A bare row count of Parquet reads no column data; counting inside the
-    # cleaning plan instead would stop filters from reaching the scan.
-    result.counts["archive_raw"] = archive.count()
-    partials = materialize(archive_partials(clean_archive_trips(archive)), "archive_partials")
-
     ops = _optional(spark, ops_path)
     weather = _weather_records(spark, weather_path, weather_json)
-    ops_daily = weather_day = None
-    if ops is not None:
+
+    def archive_branch() -> DataFrame:
+        # A bare row count of Parquet reads no column data; counting inside the
+        # cleaning plan instead would stop filters from reaching the scan.
+        result.counts["archive_raw"] = archive.count()
+        return materialize(archive_partials(clean_archive_trips(archive)), "archive_partials")
+
+    def ops_branch() -> DataFrame | None:
+        if ops is None:
+            return None
         result.counts["ops_raw"] = ops.count()
-        ops_daily = materialize(ops_daily_rollup(clean_ops_trips(ops)), "ops_daily")
-        result.counts["ops_daily"] = ops_daily.count()
-    if weather is not None:
+        daily = materialize(ops_daily_rollup(clean_ops_trips(ops)), "ops_daily")
+        result.counts["ops_daily"] = daily.count()
+        return daily
+
+    def weather_branch() -> DataFrame | None:
+        if weather is None:
+            return None
         records = materialize(weather, "weather_records")
         result.counts["weather_raw"] = records.count()
         result.counts["weather_clean"] = clean_weather(records).count()
-        weather_day = home_weather_by_date(records)
-
+        return home_weather_by_date(records)
+
+    # The three branches are independent Spark jobs; running them side by
+    # side keeps the cluster busy while small branches wait on shuffles.
+    # Any error other than a missing source fails the job before a mart is
+    # written.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        branches = [pool.submit(archive_branch), pool.submit(ops_branch), pool.submit(weather_branch)]
+        partials, ops_daily, weather_day = [b.result() for b in branches]
+
+    writes = [(daily_from_partials(partials), "trips_daily", "pickup_month"),
+              (hourly_from_partials(partials), "trips_hourly", "pickup_date")]
     if result.counts.get("ops_raw", 0) > 0 and result.counts.get("weather_raw", 0) > 0:
-        write_mart(join_weather(ops_daily, weather_day), f"{mart_root}/trips_with_weather", "pickup_date")
+        writes.append((join_weather(ops_daily, weather_day), "trips_with_weather", "pickup_date"))
         # The weather side holds one record per date, so the left join keeps
         # exactly one row per operational day.
         result.counts["joined"] = result.counts["ops_daily"]
@@ -116,8 +134,10 @@ def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
         result.counts["joined"] = 0
         missing = [n for n, k in (("ops", "ops_raw"), ("weather", "weather_raw")) if not result.counts.get(k)]
         result.skipped = "joined mart skipped: no " + " and no ".join(missing) + " input"
-    write_mart(daily_from_partials(partials), f"{mart_root}/trips_daily", "pickup_month")
-    write_mart(hourly_from_partials(partials), f"{mart_root}/trips_hourly", "pickup_date")
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = [pool.submit(write_mart, df, f"{mart_root}/{name}", part) for df, name, part in writes]
+        for d in done:
+            d.result()
     return result
 
 
