@@ -1,7 +1,7 @@
 """Command-line jobs, for ``spark-submit`` or ``python -m farebox.cli``.
 
     refresh         rebuild the three marts from the raw layer
-    register        register the marts as catalog tables
+    register        register the marts as catalog tables (and print the standing reports)
     land-day        land one pickup day of operational trips
     backfill        land every pickup day of operational trips
     ingest-weather  flatten weather payloads and land the latest record per date and city
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     g = sub.add_parser("register")
     g.add_argument("--mart-root", required=True)
     g.add_argument("--database")
+    g.add_argument("--reports", action="store_true", help="also print the standing reports over the marts")
     d = sub.add_parser("land-day")
     d.add_argument("--ops", required=True)
     d.add_argument("--landing-root", required=True)
@@ -60,6 +61,10 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"stages": res.counts, "joined_written": res.joined_written, "skipped": res.skipped}))
     elif a.job == "register":
         refresh.register_marts(spark, a.mart_root, a.database).show(1000, truncate=False)
+        if a.reports:
+            for name, df in refresh.mart_reports(spark, a.database).items():
+                print(name)
+                df.show(truncate=False)
     elif a.job == "land-day":
         landing.land_ops_day(scan_parquet(spark, a.ops), a.landing_root, a.day)
     elif a.job == "backfill":

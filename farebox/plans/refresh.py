@@ -163,6 +163,19 @@ def register_marts(spark: SparkSession, mart_root: str, database: str | None = N
     return out
 
 
+def mart_reports(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
+    """The three standing reports over the registered marts, read by table
+    name: the busiest days, the month comparison and the busiest hours.
+    These read a few rows per date instead of the raw trips."""
+    from farebox.operators import reports
+    prefix = f"{database}." if database else ""
+    daily = spark.table(f"{prefix}trips_daily")
+    hourly = spark.table(f"{prefix}trips_hourly")
+    return {"busiest_days": reports.busiest_days(daily),
+            "month_comparison": reports.month_comparison(daily),
+            "busiest_hours": reports.busiest_hours(hourly)}
+
+
 def refresh_marts_query(spark: SparkSession, root: str) -> DataFrame:
     """Refresh into a fresh mart folder under the shared checkpoint folder and
     return the stage counts."""

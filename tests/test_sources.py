@@ -122,6 +122,11 @@ def test_register_marts_exposes_partitions(spark):
     again = refresh.register_marts(spark, marts)
     assert sorted(again.collect()) == sorted(first)
     assert spark.table("trips_daily").schema["pickup_month"].dataType.simpleString() == "int"
+    from farebox.plans import archive
+    by_name = refresh.mart_reports(spark)
+    for name, fn in (("busiest_days", archive.busiest_days), ("month_comparison", archive.month_comparison),
+                     ("busiest_hours", archive.busiest_hours)):
+        assert by_name[name].collect() == fn(spark, root).collect()
 
 
 def test_upsert_merges_late_trips_once(spark):
