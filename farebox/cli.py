@@ -58,7 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session(f"farebox-{a.job}", a.master)
     if a.job == "refresh":
         res = refresh.refresh_marts(spark, a.archive, a.ops, a.weather, a.mart_root, weather_json=a.weather_json)
-        print(json.dumps({"stages": res.counts, "joined_written": res.joined_written, "skipped": res.skipped}))
+        stages = {s: int(res.counts.get(s, 0)) for s in refresh.STAGES}
+        print(json.dumps({"stages": stages, "joined_written": res.joined_written, "skipped": res.skipped}))
     elif a.job == "register":
         refresh.register_marts(spark, a.mart_root, a.database).show(1000, truncate=False)
         if a.reports:
