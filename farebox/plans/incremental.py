@@ -6,9 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.cleaning import ARCHIVE, add_trip_time, dedupe_rows, keep_not_null, keep_positive
-from farebox.operators.cleaning import keep_positive_duration
-from farebox.operators.rollups import archive_partials, daily_from_partials, regroup_partials
+from farebox.functions.columns import month_of
+from farebox.operators.cleaning import ARCHIVE, clean_archive_trips, dedupe_rows
+from farebox.operators.rollups import daily_rollup
 from farebox.sources.files import materialize, validate_columns
 
 
@@ -24,37 +24,28 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 def update_daily_mart(spark: SparkSession, batch: DataFrame, state_root: str, mart_path: str) -> DataFrame:
     """Fold a new batch of archive rows into the daily mart.
 
-    State under ``state_root`` holds every distinct archive row seen so far
-    and exact hourly partial sums, partitioned by pickup month.  Rows of the
-    batch already seen count once.  Only the ``pickup_month`` partitions the
-    new rows touch are rewritten, in the partials and in the mart, and the
-    result equals a full rebuild.  Applying the same batch again finds no new
-    row and changes nothing.  Returns the mart as stored.
+    The state under ``state_root`` is every distinct archive row seen so far,
+    partitioned by pickup month (the mart's own partitioning).  For the months
+    the batch touches, the stored rows and the batch are merged and
+    deduplicated, stored back, and those months of the mart are rebuilt from
+    them; other months are not read or rewritten.  A row seen before counts
+    once, so applying the same batch again changes nothing, and a run that
+    stops after storing the rows but before rewriting the mart is completed by
+    applying the batch again.  The result equals a full rebuild.  Returns the
+    mart as stored.
     """
-    state_root = state_root.rstrip("/")
-    seen_path, partials_path = f"{state_root}/seen_rows", f"{state_root}/partials"
-    fresh = dedupe_rows(validate_columns(batch))
+    seen_path = f"{state_root.rstrip('/')}/seen_rows"
+    rows = dedupe_rows(validate_columns(batch)).withColumn("_month", month_of(ARCHIVE.pickup))
+    months = rows.select("_month").distinct()
     seen = _read(spark, seen_path)
+    merged = rows
     if seen is not None:
-        fresh = fresh.subtract(seen.select(*fresh.columns))
-    fresh = materialize(fresh, "incremental_rows")
-    if fresh.isEmpty():
-        return spark.read.parquet(mart_path)
-    fresh.write.mode("append").parquet(seen_path)
-
-    clean = keep_positive_duration(add_trip_time(keep_not_null(keep_positive(fresh), [ARCHIVE.pickup]), ARCHIVE))
-    new_partials = archive_partials(clean)
-    months = new_partials.select("pickup_month").distinct()
-    stored = _read(spark, partials_path)
-    merged = new_partials
-    if stored is not None:
-        merged = stored.join(months, "pickup_month", "left_semi").select(*new_partials.columns) \
-            .unionByName(new_partials)
-    merged = materialize(regroup_partials(merged, ["pickup_date", "pickup_month", "pickup_hour"]),
-                         "incremental_partials")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pickup_month").parquet(partials_path))
-    daily = daily_from_partials(merged)
+        touched = seen.join(months, seen["_month"].eqNullSafe(months["_month"]), "left_semi")
+        merged = touched.select(*rows.columns).unionByName(rows).dropDuplicates()
+    merged = materialize(merged, "incremental_rows")
+    (merged.hint("rebalance", "_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_month").parquet(seen_path))
+    daily = daily_rollup(clean_archive_trips(merged.drop("_month")))
     (daily.hint("rebalance", "pickup_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month").parquet(mart_path))
     return spark.read.parquet(mart_path)
