@@ -18,7 +18,7 @@ from farebox.operators.weather import (
 from farebox.plans import tables as t
 from farebox.schemas import OPS_NAMES, OPS_SCHEMA, WEATHER_NAMES, WEATHER_SCHEMA
 from farebox.session import scratch_path
-from farebox.sources.files import land_parquet_days, materialize, scan_day_partitions
+from farebox.sources.files import land_json_days, land_parquet_days, materialize, scan_day_partitions
 
 LANDED_TEXT_SCHEMA = T.StructType(list(OPS_SCHEMA.fields) + [
     T.StructField("year", T.StringType()), T.StructField("month", T.StringType()),
@@ -101,7 +101,7 @@ def upsert_landed_ops(spark: SparkSession, trips: DataFrame, landing_root: str)
 def land_weather_days(records: DataFrame, landing_root: str) -> None:
     """Write weather records as JSON lines under ``year=/month=/day=`` of
     their business date, replacing the partitions of dates present."""
-    land_parquet_days(records.withColumn("_day", F.to_date("date")), landing_root, "_day", fmt="json")
+    land_json_days(records.withColumn("_day", F.to_date("date")), landing_root, "_day")
 
 
 def ingest_weather(payloads: DataFrame, landing_root: str) -> dict:

@@ -41,8 +41,13 @@ class RefreshResult:
     skipped: str | None = None
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([(s, int(self.counts.get(s, 0))) for s in STAGES],
-                                     "stage string, rows bigint")
+        return stage_counts(spark, self.counts)
+
+
+def stage_counts(spark: SparkSession, counts: dict) -> DataFrame:
+    """The six stage counts of a refresh as ``(stage, rows)`` rows, in stage
+    order; a stage that did not run counts 0."""
+    return spark.createDataFrame([(s, int(counts.get(s, 0))) for s in STAGES], "stage string, rows bigint")
 
 
 def _optional(spark: SparkSession, path: str | None) -> DataFrame | None:

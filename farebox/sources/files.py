@@ -82,6 +82,12 @@ def land_parquet_days(df: DataFrame, path: str, date_col: str, fmt: str = "parqu
      .partitionBy("year", "month", "day").format(fmt).save(path))
 
 
+def land_json_days(df: DataFrame, path: str, date_col: str) -> None:
+    """Write records as JSON lines under ``year=/month=/day=`` of
+    ``date_col``, replacing only the days present."""
+    land_parquet_days(df, path, date_col, fmt="json")
+
+
 def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
     """JSON records against a declared schema.  ``multiline`` reads one
     (possibly indented) object per file; otherwise one object per line."""
