@@ -240,3 +240,18 @@ def cbd_congestion_daily(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_all"))
     return per_day.select("pickup_date", "charged_trips", F.coalesce("fee_revenue", F.lit(0.0)).alias("fee_revenue"),
                           exact_ratio(F.col("charged_trips") * 100, F.col("_all")).alias("charged_pct"))
+
+
+def airport_trips_daily(clean: DataFrame) -> DataFrame:
+    """Per pickup date, trips charged the airport fee, their revenue, the fee
+    revenue and the charged share of the date's trips."""
+    charged = F.coalesce(F.col("airport_fee") > 0, F.lit(False))
+    per_day = clean.groupBy("pickup_date").agg(
+        F.count(F.when(charged, F.lit(1))).alias("airport_trips"),
+        exact_sum(F.when(charged, F.col("total_amount"))).alias("airport_revenue"),
+        exact_sum(F.when(charged, F.col("airport_fee"))).alias("fee_revenue"),
+        F.count(F.lit(1)).alias("_all"))
+    return per_day.select(
+        "pickup_date", "airport_trips", F.coalesce("airport_revenue", F.lit(0.0)).alias("airport_revenue"),
+        F.coalesce("fee_revenue", F.lit(0.0)).alias("fee_revenue"),
+        exact_ratio(F.col("airport_trips") * 100, F.col("_all")).alias("airport_pct"))

@@ -142,3 +142,7 @@ def archive_payment_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def cbd_congestion_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.cbd_congestion_daily(t.clean_archive(spark, root))
+
+
+def airport_trips_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.airport_trips_daily(t.clean_archive(spark, root))

@@ -567,3 +567,11 @@ FROM daily GROUP BY 2
 UNION ALL SELECT 'trips_hourly', strftime(pickup_date, '%Y-%m-%d'), CAST(count(*) AS BIGINT) FROM hourly GROUP BY 2
 UNION ALL SELECT 'trips_with_weather', strftime(pickup_date, '%Y-%m-%d'), CAST(count(*) AS BIGINT)
 FROM joined GROUP BY 2"""
+
+AIRPORT_TRIPS_SQL = _with(CLEAN_ARCHIVE_CTE) + f"""
+, c AS (SELECT *, coalesce(airport_fee > 0, false) AS charged FROM clean)
+SELECT pickup_date, CAST(count(*) FILTER (WHERE charged) AS BIGINT) AS airport_trips,
+       coalesce(CAST(round(sum({_dec('total_amount')}) FILTER (WHERE charged), 2) AS DOUBLE), 0.0) AS airport_revenue,
+       coalesce(CAST(round(sum({_dec('airport_fee')}) FILTER (WHERE charged), 2) AS DOUBLE), 0.0) AS fee_revenue,
+       {d_ratio('100 * count(*) FILTER (WHERE charged)', 'count(*)')} AS airport_pct
+FROM c GROUP BY 1"""

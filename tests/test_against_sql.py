@@ -45,6 +45,7 @@ CASES = [
     ("quarantine_archive_trips", archive.quarantine, q.QUARANTINE_SQL, None, False),
     ("archive_payment_mix", archive.archive_payment_mix, q.ARCHIVE_PAYMENT_MIX_SQL, None, False),
     ("cbd_congestion_daily", archive.cbd_congestion_daily, q.CBD_CONGESTION_SQL, None, False),
+    ("airport_trips_daily", archive.airport_trips_daily, q.AIRPORT_TRIPS_SQL, None, False),
     ("cleaning_reject_counts", ops.cleaning_reject_counts, q.REJECT_COUNTS_SQL, None, False),
     ("fare_percentiles_by_hour", analytics.fare_percentiles_by_hour, q.FARE_PERCENTILES_SQL, 9, False),
     ("fare_tariff_fit", analytics.fare_tariff_fit, q.FARE_TARIFF_SQL, 9, False),
