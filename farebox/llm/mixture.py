@@ -115,14 +115,23 @@ def first_words(text: Column, n: Column) -> Column:
     return F.rtrim(F.substring(text, F.lit(1), F.length(text) - rest))
 
 
-def repeat_documents(docs: DataFrame, taken: Column, size: Column, text: str = "text") -> DataFrame:
-    """One row for each time that the mix takes a document; the last may hold only its first words."""
-    whole = F.floor(taken / size).cast("int")
-    rest = taken - whole * size
-    parts = F.concat(F.array_repeat(F.lit(None).cast("long"), whole),
+def sized(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` in words and ``key`` of each document."""
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                       random_key(F.col("doc_id"), F.col("text")).alias("key"))
+
+
+def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` as often as the plan takes each; the last time may hold a text's first words only.
+
+    Texts without words are not taken.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "source",
+                        word_count(F.col("text")).alias("size"), random_key(F.col("doc_id"), F.col("text")).alias("key"))
+    taken, size = F.col("taken"), F.col("size")
+    rest = taken % size
+    times = F.concat(F.array_repeat(F.lit(None).cast("long"), F.floor(taken / size).cast("int")),
                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    columns = docs.columns
-    return (docs.where(taken > 0).select(*[docs[c] for c in columns], F.explode(parts).alias("__part"))
-            .withColumn(text, F.when(F.col("__part").isNull(), F.col(text))
-                        .otherwise(first_words(F.col(text), F.col("__part"))))
-            .select(*columns))
+    part = (with_taken(whole, plan).where("taken > 0").select("doc", F.explode(times).alias("words")))
+    text = F.when(F.col("words").isNull(), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("words")))
+    return part.select(*[text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
