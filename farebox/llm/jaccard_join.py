@@ -1,13 +1,17 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles.
 
-PartEnum signatures find the candidates.  Sets are banded by size so that two
-similar sets lie in one band or in neighbouring ones.  For each band the hash
-domain is cut into more parts than two similar sets can differ in elements, so
-one part at least is the same in both; a set's signatures are its first filled
-parts, one more than the sets can differ in.  The few sets that fill too few
-parts give single elements too, as many as two similar sets cannot all miss.
-Similar sets therefore always share a signature, and each pair is then verified
-on the whole sets.
+PartEnum signatures find the candidates.  Sets are banded by size; a set that
+can have similar ones in the next band is in that one too.  For each band the
+hash domain is cut into more parts than two similar sets can differ in
+elements, so one part at least is the same in both; a set's signatures are its
+first filled parts, one more than it can differ in from a similar set.  The few
+sets that fill too few parts give single elements too, as many as two similar
+sets cannot all miss.  Similar sets therefore always share a signature, and
+each pair is then verified on the whole sets.
+
+Passages that many texts share make signatures that many sets share.  So sets
+that share any are looked at again, with the parts that were common put last:
+any order of the parts finds all similar sets if it is the same for all.
 """
 
 from __future__ import annotations
@@ -27,40 +31,54 @@ WORDS = 5
 PERCENT = 80
 #: Members of a signature that are compared with all others in one round.
 PIVOTS = 64
-#: Bits of the filter that spares reading sets without a candidate; its size does not grow with the data.
+#: Sets that share a signature which is taken last when they are looked at again.
+COMMON = 4
+#: Bits of the filters that spare reading sets without a candidate.
 FILTER_BITS = 1 << 25
 _PART_BITS = 32768  # bits in one value of Spark's bitmap functions
 
 
-def band_limits(percent: int) -> list[int]:
-    """Largest set size of each band: sizes in a band are similar enough to its smallest."""
-    limits, low = [], 1
-    while low < 1 << 40:
-        limits.append(low * 100 // percent)
-        low = limits[-1] + 1
-    return limits
+class BitFilter:
+    """A bitmap of hashed numbers whose size does not grow with the data; it may know too many, never too few."""
 
+    def __init__(self, numbers: DataFrame):
+        """From the one column of ``numbers``; the bits are set on the executors."""
+        bit = F.pmod(F.col(numbers.columns[0]), F.lit(FILTER_BITS))
+        parts = (numbers.select(bit.alias("bit"))
+                 .groupBy(F.floor(F.col("bit") / _PART_BITS).cast("int").alias("part"))
+                 .agg(F.bitmap_construct_agg((F.col("bit") % _PART_BITS).cast("long")).alias("bits")).collect())
+        self.bits = np.zeros(FILTER_BITS // 8, np.uint8)
+        for part, bits in parts:
+            self.bits[part * _PART_BITS // 8:(part + 1) * _PART_BITS // 8] = np.frombuffer(bits, np.uint8)
 
-def signatures(elements: np.ndarray, percent: int, limits: list[int]) -> np.ndarray:
-    """The signatures of a sorted set of hashes, for its own band and the next."""
-    own = int(np.searchsorted(limits, len(elements)))
-    found = []
+    def knows(self, numbers: np.ndarray) -> np.ndarray:
+        bit = numbers.view(np.uint64) % np.uint64(FILTER_BITS)
+        return (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def signatures(elements: np.ndarray, percent: int, common: BitFilter | None = None) -> np.ndarray:
+    """The signatures of a sorted set of hashes; those of ``common`` parts are taken last."""
+    size, found = len(elements), []
+    own, largest = size.bit_length(), size * 100 // percent  # the largest set that can be similar
     for band in (own, own + 1):
-        differ = 2 * limits[band] * (100 - percent) // (100 + percent)
+        limit = (1 << band) - 1
+        if band > own and largest < 1 << own:
+            break
+        differ = (size + min(largest, limit)) * (100 - percent) // (100 + percent)
         if not differ:
-            continue  # similar sets of this size are equal
+            continue  # similar sets are equal
         salt = np.uint64(band * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
-        parts = np.uint64(differ + differ // 4 + 3)
+        parts = np.uint64(2 * limit * (100 - percent) // (100 + percent) * 5 // 4 + 3)
         part = (elements >> np.uint64(32)) * parts >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        if len(starts) > differ + 1:
-            end = starts[differ + 1]
-            elements_, starts = elements[:end], starts[:differ + 1]
-        else:
-            elements_ = elements
-        found.append(mixed(np.add.reduceat(elements_, starts) + part[starts] + salt))
-        if len(starts) <= differ:
-            some = len(elements) - -(-percent * len(elements) // 100) + 1
+        if common is None and len(starts) > differ + 1:
+            part, starts = part[:starts[differ + 1]], starts[:differ + 1]
+        filled = mixed(np.add.reduceat(elements[:len(part)], starts) + part[starts] + salt)
+        if len(filled) > differ + 1:
+            filled = filled[np.argsort(common.knows(filled), kind="stable")[:differ + 1]]
+        found.append(filled)
+        if len(filled) <= differ:
+            some = size - -(-percent * size // 100) + 1
             found.append(mixed(elements[:some] ^ ~salt))
     return np.concatenate(found) if found else elements[:0]
 
@@ -69,14 +87,17 @@ def _set_id(elements: np.ndarray) -> int:
     return int(mixed(elements.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements))).view(np.int64)[0])
 
 
-def _new_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """Sets that this task has not met, so that copies cost nothing further on."""
+def _new_sets(batches: Iterator[pa.RecordBatch], words: int,
+              wanted: BitFilter | None = None) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """The (wanted) sets that this task has not met, so that copies cost nothing further on."""
     met: set[int] = set()
     for batch in batches:
         fresh = []
         for elements in shingle_sets(batch.column(0), words):
             if len(elements) and (key := _set_id(elements)) not in met:
                 met.add(key)
+                if wanted and not wanted.knows(np.array([key]))[0]:
+                    continue
                 fresh.append((key, elements))
                 if len(fresh) == 500:
                     yield fresh
@@ -100,41 +121,34 @@ def text_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles bigint, set_id bigint")
 
 
-def _signature_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    limits = band_limits(percent)
+def _members(docs: DataFrame, words: int, percent: int, wanted: BitFilter | None = None,
+             common: BitFilter | None = None) -> DataFrame:
+    """``signature``, ``set_id``, the smallest such id and the number of rows, where sets share a signature."""
+    filters = docs.sparkSession.sparkContext.broadcast((wanted, common))
 
     def rows(batches):
-        for fresh in _new_sets(batches, words):
+        wanted, common = filters.value
+        for fresh in _new_sets(batches, words, wanted):
             if not fresh:
                 continue
-            found = [signatures(elements, percent, limits) for _, elements in fresh]
+            found = [signatures(elements, percent, common) for _, elements in fresh]
             ids = np.repeat(np.array([key for key, _ in fresh], np.int64), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["signature", "set_id"])
 
-    return docs.select("text").mapInArrow(rows, "signature bigint, set_id bigint")
-
-
-def _filter_of(ids: DataFrame) -> np.ndarray:
-    """A fixed-size bitmap of the ids, made on the executors."""
-    bit = F.pmod(F.col("set_id"), F.lit(FILTER_BITS))
-    parts = (ids.select(bit.alias("bit"))
-             .groupBy(F.floor(F.col("bit") / _PART_BITS).cast("int").alias("part"))
-             .agg(F.bitmap_construct_agg((F.col("bit") % _PART_BITS).cast("long")).alias("bits")).collect())
-    whole = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts:
-        whole[part * _PART_BITS // 8:(part + 1) * _PART_BITS // 8] = np.frombuffer(bits, np.uint8)
-    return whole
+    group = Window.partitionBy("signature")
+    return (docs.select("text").mapInArrow(rows, "signature bigint, set_id bigint")
+            .withColumn("low", F.min("set_id").over(group)).withColumn("high", F.max("set_id").over(group))
+            .withColumn("many", F.count("*").over(group))
+            .where("low < high").select("signature", "set_id", "low", "many").distinct())
 
 
 def _elements_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """``set_id`` and ``elements`` of the sets in ``ids``, read from the texts again."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(ids))
+    wanted = docs.sparkSession.sparkContext.broadcast(BitFilter(ids))
 
     def rows(batches):
-        bits = wanted.value
-        for fresh in _new_sets(batches, words):
-            kept = [(k, e) for k, e in fresh if bits[k % FILTER_BITS >> 3] >> (k % FILTER_BITS & 7) & 1]
+        for kept in _new_sets(batches, words, wanted.value):
             if kept:
                 sizes = np.cumsum([0, *(len(e) for _, e in kept)])
                 yield pa.RecordBatch.from_arrays(
@@ -170,11 +184,10 @@ def set_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     than ``PIVOTS`` pairs for a row, and no link between components is missed.
     """
     group = Window.partitionBy("signature")
-    members = materialized(
-        _signature_rows(docs, words, percent)
-        .withColumn("low", F.min("set_id").over(group)).withColumn("high", F.max("set_id").over(group))
-        .where("low < high").select("signature", "set_id", "low").distinct(), "members")
-    elements = materialized(_elements_of(docs, members, words), "elements")
+    members = materialized(_members(docs, words, percent), "members")
+    members = materialized(_members(docs, words, percent, BitFilter(members.select("set_id")),
+                                    BitFilter(members.where(F.col("many") >= COMMON).select("signature"))), "members")
+    elements = materialized(_elements_of(docs, members.select("set_id"), words), "elements")
     links = materialized(_links(members.where("set_id > low").select(F.col("low").alias("a"), F.col("set_id").alias("b")),
                                 elements, percent), "links")
     joined = connected_components(links)
@@ -187,7 +200,7 @@ def set_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         return (rows.withColumn("first", F.min("component").over(group)).withColumn("last", F.max("component").over(group))
                 .where("first < last").drop("first", "last"))
 
-    ranked = (mixed_only(with_component(members.drop("low")))
+    ranked = (mixed_only(with_component(members.select("signature", "set_id")))
               .withColumn("many", F.count("*").over(Window.partitionBy("signature", "component")))
               .withColumn("rank", F.row_number().over(group.orderBy("many", "component", "set_id")))
               .select("signature", "set_id", "rank"))

@@ -116,7 +116,7 @@ def test_members_beyond_the_first_round_are_compared(spark, monkeypatch):
 
 
 def test_similar_sets_share_a_signature():
-    rng, limits = np.random.default_rng(5), jaccard_join.band_limits(80)
+    rng = np.random.default_rng(5)
     for _ in range(3000):
         size = int(rng.integers(1, 60))
         both = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
@@ -126,7 +126,7 @@ def test_similar_sets_share_a_signature():
         a, b = np.sort(np.append(both, more[:cut])), np.sort(np.append(both, more[cut:]))
         if len(a) + len(b) == 2 * size:
             continue  # equal sets are one set
-        assert np.intersect1d(*(jaccard_join.signatures(s, 80, limits) for s in (a, b))).size
+        assert np.intersect1d(*(jaccard_join.signatures(s, 80) for s in (a, b))).size
 
 
 def test_components(spark):
