@@ -30,11 +30,12 @@ from farebox.llm.storage import materialized
 WORDS = 5
 PERCENT = 80
 #: Members of a signature that are compared with all others in one round.
-PIVOTS = 64
+PIVOTS = 4096
 #: Sets that share a signature which is taken last when they are looked at again.
 COMMON = 4
 #: Bits of the filters that spare reading sets without a candidate.
 FILTER_BITS = 1 << 25
+SKETCH_BITS = 512
 _PART_BITS = 32768  # bits in one value of Spark's bitmap functions
 
 
@@ -143,35 +144,53 @@ def _members(docs: DataFrame, words: int, percent: int, wanted: BitFilter | None
             .where("low < high").select("signature", "set_id", "low", "many").distinct())
 
 
-def _elements_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``set_id`` and ``elements`` of the sets in ``ids``, read from the texts again."""
+def _sketch(elements: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` classes of elements, whether their number is odd.
+
+    Two sets differ in as many elements as in bits, or more.
+    """
+    odd = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _read_sets(docs: DataFrame, ids: DataFrame, words: int, column: str, made) -> DataFrame:
+    """``set_id``, ``n`` and what ``made`` gives for the sets in ``ids`` (and a few more), from the texts."""
     wanted = docs.sparkSession.sparkContext.broadcast(BitFilter(ids))
 
     def rows(batches):
         for kept in _new_sets(batches, words, wanted.value):
             if kept:
-                sizes = np.cumsum([0, *(len(e) for _, e in kept)])
+                values = [made(elements).view(np.int64) for _, elements in kept]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in kept], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(sizes, pa.int32()),
-                                              pa.array(np.concatenate([e for _, e in kept]).view(np.int64)))],
-                    ["set_id", "elements"])
+                    [pa.array([key for key, _ in kept], pa.int64()), pa.array([len(e) for _, e in kept], pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()),
+                                              pa.array(np.concatenate(values)))], ["set_id", "n", column])
 
-    return (docs.select("text").mapInArrow(rows, "set_id bigint, elements array<bigint>")
+    return (docs.select("text").mapInArrow(rows, f"set_id bigint, n bigint, {column} array<bigint>")
             .dropDuplicates(["set_id"]))
 
 
-def _similar(a: Column, b: Column, percent: int) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return shared * (100 + percent) >= (F.size(a) + F.size(b)) * percent
+def _sided(sets: DataFrame, side: str) -> DataFrame:
+    return sets.select(*[F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in sets.columns])
+
+
+def _may_be_similar(percent: int) -> Column:
+    """False for sets ``a`` and ``b`` that differ too much by size or sketch."""
+    differ = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
+                  for i in range(SKETCH_BITS // 64)), F.lit(0))
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    return ((F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent)
+            & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent)))
 
 
-def _links(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar."""
-    left = elements.select(F.col("set_id").alias("a"), F.col("elements").alias("left"))
-    right = elements.select(F.col("set_id").alias("b"), F.col("elements").alias("right"))
-    return (pairs.distinct().join(left, "a").join(right, "b")
-            .where(_similar(F.col("left"), F.col("right"), percent)).select("a", "b"))
+def _links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar, compared element by element."""
+    ids = pairs.select("a").union(pairs.select("b"))
+    elements = materialized(_read_sets(docs, ids, words, "elements", lambda e: e), "elements")
+    shared = F.size(F.array_intersect("elements_a", "elements_b"))
+    return materialized(
+        pairs.join(_sided(elements, "a"), "a").join(_sided(elements, "b"), "b")
+        .where(shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"), "links")
 
 
 def set_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -180,16 +199,18 @@ def set_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     Members of a signature are first compared with one of them, which joins
     most copies.  Then members of different components are compared, rarer
     components first and a fixed number of members in each round, until the
-    members left of every signature are in one component.  No round makes more
-    than ``PIVOTS`` pairs for a row, and no link between components is missed.
+    members left of every signature are in one component.  Sketches spare most
+    comparisons.  No link between components is missed.
     """
     group = Window.partitionBy("signature")
     members = materialized(_members(docs, words, percent), "members")
     members = materialized(_members(docs, words, percent, BitFilter(members.select("set_id")),
                                     BitFilter(members.where(F.col("many") >= COMMON).select("signature"))), "members")
-    elements = materialized(_elements_of(docs, members.select("set_id"), words), "elements")
-    links = materialized(_links(members.where("set_id > low").select(F.col("low").alias("a"), F.col("set_id").alias("b")),
-                                elements, percent), "links")
+    sketches = materialized(_read_sets(docs, members.select("set_id"), words, "sketch", _sketch), "sketches")
+    pairs = (members.where("set_id > low").select(F.col("low").alias("a"), F.col("set_id").alias("b")).distinct()
+             .join(_sided(sketches, "a"), "a").join(_sided(sketches, "b"), "b")
+             .where(_may_be_similar(percent)).select("a", "b"))
+    links = _links(docs, materialized(pairs, "pairs"), words, percent)
     joined = connected_components(links)
 
     def with_component(rows: DataFrame) -> DataFrame:
@@ -204,19 +225,21 @@ def set_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
               .withColumn("many", F.count("*").over(Window.partitionBy("signature", "component")))
               .withColumn("rank", F.row_number().over(group.orderBy("many", "component", "set_id")))
               .select("signature", "set_id", "rank"))
-    ranked = materialized(ranked, "ranked")
+    ranked = materialized(ranked.join(sketches, "set_id"), "ranked")
     done = 0
     while True:
         left = materialized(mixed_only(with_component(ranked.where(F.col("rank") > done))), "open")
         if left.isEmpty():
             return joined
-        pivots = left.where(F.col("rank") <= done + PIVOTS).select(
-            "signature", F.col("set_id").alias("a"), F.col("rank").alias("at"), F.col("component").alias("own"))
-        pairs = (left.join(pivots, "signature").where("rank > at and component <> own")
-                 .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")))
-        more = materialized(_links(pairs, elements, percent), "links")
-        if not more.isEmpty():
-            links = links.union(more)
+        sides = [left.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in left.columns if c != "signature"])
+                 for side in "ab"]
+        pairs = (sides[0].where(F.col("rank_a") <= done + PIVOTS).join(sides[1], "signature")
+                 .where((F.col("rank_b") > F.col("rank_a")) & (F.col("component_a") != F.col("component_b"))
+                        & _may_be_similar(percent))
+                 .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")))
+        pairs = materialized(pairs.distinct(), "pairs")
+        if not pairs.isEmpty():
+            links = links.union(_links(docs, pairs, words, percent))
             joined = connected_components(links)
         done += PIVOTS
 
