@@ -21,6 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from farebox.llm.storage import small_batches
+
 #: Unicode white space, as a character class.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 #: Pieces that are encoded apart: contractions, letters, digits, other signs and white space.
@@ -29,7 +31,7 @@ PIECES = regex.compile(
 #: White space and what follows up to the next white space; no piece reaches over its end.
 SPANS = re.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: Encoded spans that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -239,6 +241,10 @@ class BytePairEncoder:
             del self._spans[long]
         return out
 
+    def forget(self) -> None:
+        """Frees what was remembered of earlier texts."""
+        self._spans.clear()
+
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]
 
@@ -256,7 +262,7 @@ _encoders: dict[str, BytePairEncoder] = {}
 
 
 def shared_encoder(vocabulary: str) -> BytePairEncoder:
-    """The encoder of this worker, kept from task to task with what it remembers."""
+    """The encoder of this worker, kept from task to task."""
     name = hashlib.sha256(vocabulary.encode()).hexdigest()
     if name not in _encoders:
         _encoders.clear()
@@ -285,6 +291,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())],
                     ["doc_id", "ids", "decoded"])
+        encoder.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, ids binary, decoded binary")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(rows, f"doc_id {kind}, ids binary, decoded binary")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, processors
 
 from farebox.llm.bpe import read_vocabulary
+from farebox.llm.storage import small_batches
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _TURN = re.compile(re.escape(START) + "(.*?)" + re.escape(SEPARATOR) + "(.*?)" + re.escape(END), re.S)
@@ -98,7 +99,7 @@ def format_conversations(turns: DataFrame, path: str, trained: str = "assistant"
                                              ["conv_id", "formatted", "input_ids", "loss_mask"])
 
     kind = turns.schema["conv_id"].dataType.simpleString()
-    return whole.mapInArrow(rows, f"conv_id {kind}, formatted string, input_ids array<int>, loss_mask array<boolean>")
+    return small_batches(whole).mapInArrow(rows, f"conv_id {kind}, formatted string, input_ids array<int>, loss_mask array<boolean>")
 
 
 def chat_digests(formatted: DataFrame, path: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
 from farebox.llm.shingles import mixed, shingle_sets
-from farebox.llm.storage import materialized
+from farebox.llm.storage import materialized, small_batches
 
 WORDS = 5
 PERCENT = 80
@@ -119,7 +119,7 @@ def text_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
                 ["doc_id", "n_shingles", "set_id"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles bigint, set_id bigint")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(rows, f"doc_id {kind}, n_shingles bigint, set_id bigint")
 
 
 def _members(docs: DataFrame, words: int, percent: int, wanted: BitFilter | None = None,
@@ -138,7 +138,7 @@ def _members(docs: DataFrame, words: int, percent: int, wanted: BitFilter | None
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["signature", "set_id"])
 
     group = Window.partitionBy("signature")
-    return (docs.select("text").mapInArrow(rows, "signature bigint, set_id bigint")
+    return (small_batches(docs.select("text")).mapInArrow(rows, "signature bigint, set_id bigint")
             .withColumn("low", F.min("set_id").over(group)).withColumn("high", F.max("set_id").over(group))
             .withColumn("many", F.count("*").over(group))
             .where("low < high").select("signature", "set_id", "low", "many").distinct())
@@ -166,7 +166,7 @@ def _read_sets(docs: DataFrame, ids: DataFrame, words: int, column: str, made) -
                      pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()),
                                               pa.array(np.concatenate(values)))], ["set_id", "n", column])
 
-    return (docs.select("text").mapInArrow(rows, f"set_id bigint, n bigint, {column} array<bigint>")
+    return (small_batches(docs.select("text")).mapInArrow(rows, f"set_id bigint, n bigint, {column} array<bigint>")
             .dropDuplicates(["set_id"]))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from farebox.llm.mixture import random_key
 from farebox.llm.sampling import sampled
 from farebox.llm.shingles import text_chunks
+from farebox.llm.storage import small_batches
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -192,4 +193,4 @@ def identify(docs: DataFrame, net: ByteConvNet | None, keep: list[str] | None =
 
     schema = StructType([*docs.select(*kept).schema, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])
-    return docs.select(F.col("text").alias("judged text"), *kept).mapInArrow(rows, schema)
+    return small_batches(docs.select(F.col("text").alias("judged text"), *kept)).mapInArrow(rows, schema)

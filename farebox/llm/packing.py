@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from farebox.llm.bpe import read_vocabulary, shared_encoder
+from farebox.llm.storage import small_batches
 
 ROW_TOKENS = 2048
 POOL_TOKENS = 1 << 22
@@ -117,5 +118,6 @@ def pack_documents(docs: DataFrame, path: str, row_tokens: int = ROW_TOKENS, end
                         pool, held, pools = [], 0, pools + 1
         if pool:
             yield from packed(pool, f"{task}-{pools}")
+        encoder.forget()
 
-    return docs.select("doc_id", "text").mapInArrow(rows, SCHEMA)
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(rows, SCHEMA)

@@ -20,3 +20,9 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with the session handing texts to Python a thousand rows at a time to bound workers' memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from farebox.llm.sampling import sampled
 from farebox.llm.shingles import text_chunks, word_hashes
+from farebox.llm.storage import small_batches
 
 SLOTS = 1 << 20
 SAMPLE = 6000
@@ -182,4 +183,4 @@ def judge_toxicity(docs: DataFrame, chain: ToxicityChain, keep: list[str] | None
                                              [*batch.schema.names[1:], *new])
 
     schema = StructType([*docs.select(*kept).schema, *(StructField(n, DoubleType()) for n in new)])
-    return docs.select(F.col("text").alias("judged text"), *kept).mapInArrow(rows, schema)
+    return small_batches(docs.select(F.col("text").alias("judged text"), *kept)).mapInArrow(rows, schema)
