@@ -1,8 +1,7 @@
 """From raw documents to encoded training text, in five stages.
 
 Each stage works on the whole output of the one before it, which is written as
-Parquet in between.  ``python -m`` is not needed: call ``run`` with a session
-and the folder that holds the tables.
+Parquet in between.  ``run`` takes a session and the folder that holds the tables.
 """
 
 from __future__ import annotations
