@@ -61,7 +61,8 @@ def main(argv: list[str] | None = None) -> None:
         stages = {s: int(res.counts.get(s, 0)) for s in refresh.STAGES}
         print(json.dumps({"stages": stages, "joined_written": res.joined_written, "skipped": res.skipped}))
     elif a.job == "register":
-        refresh.register_marts(spark, a.mart_root, a.database).show(1000, truncate=False)
+        report = refresh.register_marts(spark, a.mart_root, a.database)
+        report.show(report.count(), truncate=False)
         if a.reports:
             for name, df in refresh.mart_reports(spark, a.database).items():
                 print(name)

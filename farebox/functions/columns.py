@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scale at which source doubles are read as decimals: millionths.
-DECIMAL_TYPE = "decimal(18,6)"
+DECIMAL_TYPE = "decimal(28,6)"
 MICROS_PER_UNIT = 1_000_000
 
 
@@ -82,7 +82,7 @@ def exact_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column
 
 
 def decimal_parts(x: str | Column) -> tuple[Column, Column]:
-    """The exact ``DECIMAL(18,6)`` value of a double as (cents, millionths
+    """The exact value, to six decimals, of a double as (cents, millionths
     beyond the cents), two longs whose sums never overflow at any data size.
 
     A double within a hair of a whole number of cents (every value written
@@ -93,10 +93,11 @@ def decimal_parts(x: str | Column) -> tuple[Column, Column]:
     c = _col(x)
     k = F.rint(c * F.lit(100.0))
     fast = (F.abs(c) < F.lit(1e7)) & (F.abs(c * F.lit(100.0) - k) < F.lit(1e-6))
-    micros = (as_decimal(c) * F.lit(MICROS_PER_UNIT)).cast("long")
+    micros = (as_decimal(c) * F.lit(MICROS_PER_UNIT)).cast("decimal(38,0)")
     slow_cents = F.call_function("div", micros, F.lit(10_000))
     cents = F.when(fast, k.cast("long")).otherwise(slow_cents)
-    rest = F.when(fast, F.lit(0).cast("long")).otherwise(micros - slow_cents * F.lit(10_000))
+    rest = F.when(fast, F.lit(0).cast("long")).otherwise(
+        (micros - slow_cents.cast("decimal(38,0)") * F.lit(10_000)).cast("long"))
     return cents, rest
 
 
@@ -211,3 +212,14 @@ def trip_fare(distance: str | Column, adjustment: str | Column, base: float = 3.
     raw = (F.lit(base).cast(DECIMAL_TYPE) + F.lit(per_mile).cast(DECIMAL_TYPE) * as_decimal(distance)
            + as_decimal(adjustment))
     return F.round(raw, 2).cast("double")
+
+
+def whole_json(text: str | Column) -> Column:
+    """The parsed value of a text that is one complete JSON value, else null.
+
+    The parser ignores what follows a value.  So the text is parsed as a field
+    of an object, whose last field is reached only if nothing else follows it.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"the end":1}')))
+    return F.when(F.try_variant_get(parsed, "$['the end']", "int").isNotNull(),
+                  F.try_variant_get(parsed, "$.value", "variant"))

@@ -3,11 +3,12 @@ and attach them to daily trip totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import (
     business_date, json_field, json_field_or, json_node, local_time, parse_date,
+    whole_json,
 )
 from farebox.schemas import JOINED_MART_COLUMNS, WEATHER_MEASURES, WEATHER_NAMES, WEATHER_SCHEMA
 
@@ -49,7 +50,7 @@ def _checks_of(v: Column) -> tuple[Column, Column]:
 
 
 def _payload_checks(payload: str = "payload"):
-    v = F.try_parse_json(F.col(payload))
+    v = whole_json(payload)
     is_object, present = _checks_of(v)
     return v, is_object, present
 
@@ -61,14 +62,14 @@ def _accepted(payload: str = "payload") -> Column:
     def test(v: Column) -> Column:
         is_object, present = _checks_of(v)
         return is_object & present
-    checked = F.transform(F.array(F.try_parse_json(F.col(payload))), test)
+    checked = F.transform(F.array(whole_json(payload)), test)
     return F.col(payload).isNotNull() & F.coalesce(F.element_at(checked, 1), F.lit(False))
 
 
 def flatten_columns(payload: str = "payload", fetched_at: str = "fetched_at",
                     city: str = "city", zone: str = "+05:30") -> tuple[Column, list[Column]]:
     """(accepted, the twelve record columns) for a table of raw payloads."""
-    v = F.try_parse_json(F.col(payload))
+    v = whole_json(payload)
     accepted = _accepted(payload)
     cols = [
         F.date_format(business_date(fetched_at, zone), "yyyy-MM-dd").alias("date"),
@@ -137,14 +138,26 @@ def read_weather_bodies(files: DataFrame, body: str = "body") -> DataFrame:
     is unpacked by a generator, so later filters on its fields stay above it
     and each body is parsed once.
     """
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col(body))).startswith("OBJECT"),
+    is_object = F.coalesce(F.schema_of_variant(whole_json(body)).startswith("OBJECT"),
                            F.lit(False))
-    parsed = F.when(is_object, F.from_json(F.col(body), WEATHER_SCHEMA)).otherwise(
+    parsed = F.when(is_object, F.from_json(F.col(body), WEATHER_SCHEMA, {"allowNonNumericNumbers": "false"})).otherwise(
         F.lit(None).cast(WEATHER_SCHEMA))
     others = [c for c in files.columns if c != body]
     return files.select(*others, F.inline(F.array(parsed)))
 
 
+def read_weather_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Weather records, with their ``file_path``, of a folder of JSON files.
+
+    A file holds one object, indented or not, or one object in each line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
+    lines = F.filter(F.split("body", "[\\r\\n]+"), lambda line: F.trim(line) != "")
+    bodies = F.when(whole_json("body").isNotNull(), F.array("body")).otherwise(lines)
+    return read_weather_bodies(files.select("file_path", F.explode(bodies).alias("body")))
+
+
 def clean_weather(records: DataFrame) -> DataFrame:
     """Records whose date parses, keyed by pickup_date, with the eight
     measures the joined mart carries; nothing is deduplicated."""

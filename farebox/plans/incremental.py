@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +11,6 @@ from farebox.operators.rollups import daily_rollup
 from farebox.sources.files import materialize, validate_columns
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 def update_daily_mart(spark: SparkSession, batch: DataFrame, state_root: str, mart_path: str) -> DataFrame:
     """Fold a new batch of archive rows into the daily mart.
 
@@ -35,12 +25,14 @@ def update_daily_mart(spark: SparkSession, batch: DataFrame, state_root: str, ma
     mart as stored.
     """
     seen_path = f"{state_root.rstrip('/')}/seen_rows"
-    rows = dedupe_rows(validate_columns(batch)).withColumn("_month", month_of(ARCHIVE.pickup))
-    months = rows.select("_month").distinct()
-    seen = _read(spark, seen_path)
+    rows = materialize(dedupe_rows(validate_columns(batch)).withColumn("_month", month_of(ARCHIVE.pickup)),
+                       "incremental_batch")
+    months = [r["_month"] for r in rows.select("_month").distinct().collect()]  # 12 and null at most
+    seen = read_stored(spark, seen_path)
     merged = rows
     if seen is not None:
-        touched = seen.join(months, seen["_month"].eqNullSafe(months["_month"]), "left_semi")
+        known = F.col("_month").isin([m for m in months if m is not None])
+        touched = seen.where(known | F.col("_month").isNull() if None in months else known)
         merged = touched.select(*rows.columns).unionByName(rows).dropDuplicates()
     merged = materialize(merged, "incremental_rows")
     (merged.hint("rebalance", "_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -75,23 +75,30 @@ def landed_day_counts(spark: SparkSession, landing_root: str) -> DataFrame:
 def upsert_landed_ops(spark: SparkSession, trips: DataFrame, landing_root: str) -> DataFrame:
     """Merge trips into already landed day partitions by trip_id.
 
-    Only the days that receive trips are rewritten: for each such day the
-    landed rows whose trip_id does not arrive again are kept and the arriving
-    rows added.  Returns per pickup date the rows after the merge and the rows
-    the merge added (trip ids not landed before).
+    A trip that was landed before is replaced wherever it was, so a trip can
+    move to another day.  Only the days that receive or lose trips are read
+    whole and rewritten; of the others only the trip ids are read.  Returns per
+    pickup date the rows after the merge and the rows the merge added (trip
+    ids not landed before).
     """
-    incoming = (trips.select(*OPS_NAMES).where(F.col("pickup_datetime").isNotNull())
-                .withColumn("_day", F.to_date("pickup_datetime")))
+    incoming = materialize(trips.select(*OPS_NAMES).where(F.col("pickup_datetime").isNotNull())
+                           .withColumn("_day", F.to_date("pickup_datetime")), "upsert_input")
     landed = scan_day_partitions(spark, landing_root).withColumn("_day", F.make_date("year", "month", "day"))
-    days = incoming.select("_day").distinct()
-    touched = landed.join(days, "_day", "left_semi").select(*OPS_NAMES, "_day")
+    again = materialize(landed.select("trip_id", "_day").join(incoming.select("trip_id"), "trip_id", "left_semi"),
+                        "upsert_landed_ids")
+    left = {r["_day"] for r in again.select("_day").distinct().collect()}
+    days = left | {r["_day"] for r in incoming.select("_day").distinct().collect()}
+    touched = landed.where(F.col("_day").isin(list(days))).select(*OPS_NAMES, "_day")
     kept = touched.join(incoming.select("trip_id"), "trip_id", "left_anti")
-    added = incoming.join(touched.select("trip_id"), "trip_id", "left_anti")
-    merged = kept.unionByName(incoming.select(*OPS_NAMES, "_day"))
+    added = incoming.join(again.select("trip_id"), "trip_id", "left_anti")
     added_counts = materialize(added.groupBy(F.col("_day").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("merged_rows")), "upsert_added")
-    merged = materialize(merged, "upsert_merged")
+    merged = materialize(kept.unionByName(incoming.select(*OPS_NAMES, "_day")), "upsert_merged")
     land_parquet_days(merged, landing_root, "_day")
+    # a day that lost all its trips gets no rows above, so its partition is emptied here
+    for day in left - {r["_day"] for r in merged.select("_day").distinct().collect()}:
+        (spark.createDataFrame([], OPS_SCHEMA).write.mode("overwrite")
+         .parquet(f"{landing_root.rstrip('/')}/year={day:%Y}/month={day:%m}/day={day:%d}"))
     after = landed_day_counts(spark, landing_root)
     return (after.join(added_counts, "pickup_date", "left")
             .select("pickup_date", "rows",

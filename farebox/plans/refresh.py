@@ -13,10 +13,11 @@ from farebox.operators.cleaning import clean_archive_trips, clean_ops_trips
 from farebox.operators.rollups import (
     archive_partials, daily_from_partials, hourly_from_partials, ops_daily_rollup,
 )
-from farebox.operators.weather import clean_weather, home_weather_by_date, join_weather, read_weather_bodies
+from farebox.operators.weather import (
+    clean_weather, home_weather_by_date, join_weather, read_weather_bodies, read_weather_folder,
+)
 from farebox.sources.catalog import register_mart
-from farebox.schemas import WEATHER_NAMES, WEATHER_SCHEMA
-from farebox.sources.files import materialize, scan_archive, scan_json, scan_parquet, write_mart
+from farebox.sources.files import materialize, scan_archive, scan_parquet, write_mart
 from farebox.session import scratch_path
 
 STAGES = ["archive_raw", "ops_raw", "ops_daily", "weather_raw", "weather_clean", "joined"]
@@ -66,14 +67,13 @@ def _optional(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 def _weather_records(spark: SparkSession, path: str | None, weather_json: bool) -> DataFrame | None:
     """Weather records with their file path, from a folder of landed JSON
-    files (one object per file, indented or not) or from a table of
+    files (one object per file or per line) or from a table of
     ``(file_path, body)`` rows."""
     if not weather_json:
         files = _optional(spark, path)
         return None if files is None else read_weather_bodies(files)
     try:
-        df = scan_json(spark, path, WEATHER_SCHEMA, multiline=True)
-        return df.select(F.col("_metadata.file_path").alias("file_path"), *WEATHER_NAMES)
+        return read_weather_folder(spark, path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e):
             return None

@@ -7,6 +7,7 @@ are replaced whole (static).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +95,16 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: b
     return spark.read.schema(schema).option("multiLine", str(multiline).lower()).json(path)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table that may not have been written yet; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
 def write_mart(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace a whole mart, partitioned by one column.  Rows are rebalanced
     by the partition column, so each partition gets few, well-sized files."""

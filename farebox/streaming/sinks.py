@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.sources.files import materialize
+from farebox.sources.files import materialize, read_stored
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -25,16 +24,14 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
     are read from the same table.  Replaying the same batch leaves the table unchanged.
     """
     spark = batch.sparkSession
-    try:
-        stored = spark.read.parquet(path)
-        stored.schema
-    except AnalysisException:
-        stored = None
+    batch = materialize(batch, "upsert_input")  # computed once, though it is read several times
+    stored = read_stored(spark, path)
     rows = batch
     if stored is not None:
-        stored = stored.select(*batch.columns)
-        touched = batch.select(partition_col).distinct()
-        old = stored.join(touched, partition_col, "left_semi")
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        known = F.col(partition_col).isin([v for v in touched if v is not None])
+        old = stored.select(*batch.columns).where(
+            known | F.col(partition_col).isNull() if None in touched else known)
         keep = old.join(batch.select(*keys), _null_safe(old, batch.select(*keys), keys), "left_anti")
         rows = keep.unionByName(batch)
     rows = materialize(rows, "upsert_batch")
