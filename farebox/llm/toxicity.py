@@ -74,7 +74,7 @@ class Linear:
 
 
 def fit_linear(texts: _Texts, earlier: np.ndarray, wanted: np.ndarray, size: int, steps: int = 150,
-               penalty: float = 0.002) -> Linear:
+               penalty: float = 0.0004) -> Linear:
     """Logistic regression with an absolute penalty on the word weights, by accelerated proximal steps."""
     model, n = Linear(np.zeros(size), np.zeros(earlier.shape[1])), len(wanted)
     if not len(wanted):
