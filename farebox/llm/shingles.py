@@ -51,11 +51,12 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, and where each text's words start among them.
 
     Words are runs of bytes other than space and ASCII line breaks and tabs;
-    A-Z count as a-z.
+    A-Z count as a-z.  After each word come its first bytes, as many as each
+    of ``beginnings`` says; those of a shorter word are the word itself.
     """
     n = len(data)
     if not n:
@@ -71,8 +72,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(inside & (before | np.append(~inside[1:], True))) + 1
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE[data] * _power("up", _STEP, n), dtype=np.uint64, out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _power("down", _BACK, n)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    before, scale = sums[starts], _power("down", _BACK, n)[starts]
+    hashes = [mixed((sums[stop] - before) * scale)
+              for stop in (ends, *(np.minimum(ends, starts + size) for size in beginnings))]
+    first = np.searchsorted(starts, offsets)
+    return (np.column_stack(hashes).reshape(-1), first * len(hashes)) if beginnings else (hashes[0], first)
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -27,17 +27,19 @@ SAMPLE = 6000
 FOLDS = 3
 #: A word must be in so many of the sampled texts to count.
 LEAST_TEXTS = 4
+#: First bytes of a word that count like a word, so that its other forms are known too.
+BEGINNINGS = (5,)
 _STRIPPED = np.zeros(256, bool)
 _STRIPPED[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 
 
 def text_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For groups of texts, the slot of every word and where each text's words start.
+    """For groups of texts, the slots of every word and its beginnings, and where each text's start.
 
     Punctuation counts as white space, so a word is known in any sentence.
     """
     for _, data, offsets in text_chunks(column):
-        words, first = word_hashes(np.where(_STRIPPED[data], np.uint8(0x20), data), offsets)
+        words, first = word_hashes(np.where(_STRIPPED[data], np.uint8(0x20), data), offsets, BEGINNINGS)
         yield (words % np.uint64(SLOTS)).astype(np.int32), first
 
 
@@ -74,7 +76,7 @@ class Linear:
 
 
 def fit_linear(texts: _Texts, earlier: np.ndarray, wanted: np.ndarray, size: int, steps: int = 150,
-               penalty: float = 0.0004) -> Linear:
+               penalty: float = 0.0002) -> Linear:
     """Logistic regression with an absolute penalty on the word weights, by accelerated proximal steps."""
     model, n = Linear(np.zeros(size), np.zeros(earlier.shape[1])), len(wanted)
     if not len(wanted):

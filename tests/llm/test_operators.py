@@ -219,6 +219,15 @@ def test_toxicity_chain_finds_words_in_long_texts(spark):
 
 # urls
 
+def test_toxicity_knows_other_forms_of_a_word(spark):
+    rng = random.Random(9)  # made-up words that all begin alike stand for insults
+    texts = [invented(rng, 40) + (f" vilex{i}ment" if i % 4 == 0 else "") for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, rude int")
+    docs = documents(spark, texts)
+    found = toxicity.judge_toxicity(docs, toxicity.train(docs, labels, ["rude"])).where("doc_id >= 400").collect()
+    assert all((r.p_rude >= 0.5) == (r.doc_id % 4 == 0) for r in found)
+
+
 def test_urls_match_the_longest_rule(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "org", "/pri")]
