@@ -34,9 +34,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--master", help="Spark master, when not launched by spark-submit")
     sub = p.add_subparsers(dest="job", required=True)
     r = sub.add_parser("refresh")
-    r.add_argument("--archive", required=True)
-    r.add_argument("--ops")
-    r.add_argument("--weather")
+    r.add_argument("--raw-root", required=True, help="the folder that holds the three sources")
+    r.add_argument("--archive", default="archive_trips.parquet", help="archive trips, below the raw root")
+    r.add_argument("--ops", default="ops_trips.parquet", help="operational trips, below the raw root")
+    r.add_argument("--weather", default="weather_files.parquet", help="weather records, below the raw root")
     r.add_argument("--weather-json", action="store_true", help="the weather path is a folder of JSON files")
     r.add_argument("--mart-root", required=True)
     g = sub.add_parser("register")
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = _session(f"farebox-{a.job}", a.master)
     if a.job == "refresh":
-        res = refresh.refresh_marts(spark, a.archive, a.ops, a.weather, a.mart_root, weather_json=a.weather_json)
+        res = refresh.refresh_from_root(spark, a.raw_root, a.mart_root, a.archive, a.ops, a.weather, a.weather_json)
         stages = {s: int(res.counts.get(s, 0)) for s in refresh.STAGES}
         print(json.dumps({"stages": stages, "joined_written": res.joined_written, "skipped": res.skipped}))
     elif a.job == "register":

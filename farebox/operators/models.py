@@ -7,10 +7,14 @@ metrics (and, for the forecast and clustering, its predictions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import duration_seconds
+from farebox.sources.files import materialize
+
+#: Trips of the city's own hourly shape that are added to each zone's, so that a few trips do not make a shape.
+PRIOR_TRIPS = 50
 
 
 def _holdout(key_cols: list[str], share: float = 0.2, seed: int = 7):
@@ -79,29 +83,27 @@ def tip_classifier(clean_ops: DataFrame, seed: int = 7) -> DataFrame:
 def trip_duration_model(clean: DataFrame) -> DataFrame:
     """Gradient-boosted trees predicting trip minutes from distance, pickup
     and dropoff zones and pickup hour; held-out RMSE, MAE and R squared."""
-    from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    data = clean.select(
+    data = materialize(clean.select(
         "trip_distance", F.col("pickup_location_id").cast("double").alias("pu"),
         F.col("dropoff_location_id").cast("double").alias("do"),
-        F.col("pickup_hour").cast("double").alias("hour"),
-        F.col("trip_duration_mins").alias("label"), "tpep_pickup_datetime", "tpep_dropoff_datetime",
-        "total_amount")
-    test_flag = _holdout(["tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount"])
-    assembler = VectorAssembler(inputCols=["trip_distance", "pu", "do", "hour"], outputCol="features",
-                                handleInvalid="skip")
-    train = assembler.transform(data.where(~test_flag))
-    test = assembler.transform(data.where(test_flag))
-    model = GBTRegressor(maxIter=20, maxDepth=5, seed=7).fit(train)
-    pred = model.transform(test)
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
+        F.col("pickup_hour").cast("double").alias("hour"), F.col("trip_duration_mins").alias("label"),
+        _holdout(["tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount"]).alias("test")),
+        "duration_features")
+    rows = VectorAssembler(inputCols=["trip_distance", "pu", "do", "hour"], outputCol="features",
+                           handleInvalid="skip").transform(data)
+    model = GBTRegressor(maxIter=20, maxDepth=5, seed=7).fit(rows.where("not test"))
+    off = F.col("label") - F.col("prediction")
+    m = model.transform(rows.where("test")).agg(
+        F.avg(off * off).alias("square"), F.avg(F.abs(off)).alias("mae"), F.var_pop("label").alias("spread"),
+        F.count(F.lit(1)).alias("n")).first()
+    square, spread = m["square"] or 0.0, m["spread"] or 0.0
     return _metrics_frame(clean.sparkSession, [
-        ("test_rmse", ev.evaluate(pred, {ev.metricName: "rmse"})),
-        ("test_mae", ev.evaluate(pred, {ev.metricName: "mae"})),
-        ("test_r2", ev.evaluate(pred, {ev.metricName: "r2"})),
-        ("train_rows", train.count()), ("test_rows", test.count())])
+        ("test_rmse", square ** 0.5), ("test_mae", m["mae"] or 0.0),
+        ("test_r2", 1 - square / spread if spread else 0.0),
+        ("train_rows", rows.where("not test").count()), ("test_rows", m["n"])])
 
 
 def zone_hour_profiles(clean: DataFrame) -> DataFrame:
@@ -114,13 +116,21 @@ def zone_hour_profiles(clean: DataFrame) -> DataFrame:
 
 
 def zone_demand_clusters(clean: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """K-means clusters of pickup zones by hour-of-day demand shape."""
+    """K-means clusters of pickup zones by hour-of-day demand shape.
+
+    Zones weigh as much as they have trips, and those with few trips are drawn
+    towards the shape of the whole city.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    prof = zone_hour_profiles(clean)
-    vec = VectorAssembler(inputCols=[f"h{h}" for h in range(24)], outputCol="features").transform(prof)
-    model = KMeans(k=k, seed=seed, maxIter=50).fit(vec)
+    prof = materialize(zone_hour_profiles(clean), "zone_profiles")
+    city = prof.agg(*[(F.sum(F.col(f"h{h}") * F.col("trips")) / F.sum("trips")).alias(f"city{h}") for h in range(24)])
+    drawn = [((F.col(f"h{h}") * F.col("trips") + F.col(f"city{h}") * PRIOR_TRIPS) / (F.col("trips") + PRIOR_TRIPS))
+             .alias(f"s{h}") for h in range(24)]
+    shaped = prof.join(F.broadcast(city)).select(*prof.columns, *drawn)  # ``city`` is one row
+    vec = VectorAssembler(inputCols=[f"s{h}" for h in range(24)], outputCol="features").transform(shaped)
+    model = KMeans(k=k, seed=seed, maxIter=50, weightCol="trips").fit(vec)
     peak = F.array_position(F.array(*[F.col(f"h{h}") for h in range(24)]),
                             F.array_max(F.array(*[F.col(f"h{h}") for h in range(24)]))) - 1
     return (model.transform(vec)
@@ -130,41 +140,41 @@ def zone_demand_clusters(clean: DataFrame, k: int = 5, seed: int = 7) -> DataFra
 
 def hourly_demand_forecast(clean_ops: DataFrame, weather_by_date: DataFrame) -> DataFrame:
     """Next-day hourly trip counts from the same hour one and seven days
-    before, the hour, and the day's weather snapshot (linear regression).
+    before, its mean over those seven days, and the day's weather snapshot (linear regression).
 
-    Trained on every (date, hour) with both lags; returns a back-test of the
-    last date (actual and predicted) and the forecast for the following date.
+    Every hour of every date counts, also those without trips.  Trained on the
+    dates that have both earlier days; a day without a weather record is taken
+    to have the mean of the known ones.  Returns a back-test of the last date
+    (actual and predicted) and the forecast of all 24 hours of the next date.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    counts = clean_ops.groupBy("pickup_date", "pickup_hour").agg(F.count(F.lit(1)).cast("double").alias("trips"))
-    last = clean_ops.agg(F.max("pickup_date")).scalar()
-    base = (counts.select("pickup_date", "pickup_hour")
-            .union(counts.select(F.date_add("pickup_date", 1).alias("pickup_date"), "pickup_hour"))
-            .distinct())
-    lag1 = counts.select(F.date_add("pickup_date", 1).alias("pickup_date"), "pickup_hour",
-                         F.col("trips").alias("lag1"))
-    lag7 = counts.select(F.date_add("pickup_date", 7).alias("pickup_date"), "pickup_hour",
-                         F.col("trips").alias("lag7"))
-    w = weather_by_date.select("pickup_date",
-                               F.coalesce("temperature_f", F.lit(0.0)).alias("temp"),
-                               F.coalesce("rain_1h_mm", F.lit(0.0)).alias("rain"))
-    feat = (base.join(counts, ["pickup_date", "pickup_hour"], "left")
-            .join(lag1, ["pickup_date", "pickup_hour"], "left")
-            .join(lag7, ["pickup_date", "pickup_hour"], "left")
-            .join(w, "pickup_date", "left")
-            .select("pickup_date", "pickup_hour", "trips",
-                    F.coalesce("lag1", F.lit(0.0)).alias("lag1"), F.coalesce("lag7", F.lit(0.0)).alias("lag7"),
-                    F.coalesce("temp", F.lit(0.0)).alias("temp"), F.coalesce("rain", F.lit(0.0)).alias("rain"),
-                    F.col("pickup_hour").cast("double").alias("hour")))
-    assembler = VectorAssembler(inputCols=["lag1", "lag7", "hour", "temp", "rain"], outputCol="features")
-    data = assembler.transform(feat)
-    train = data.where(F.col("trips").isNotNull() & (F.col("pickup_date") < last))
+    keys = ["pickup_date", "pickup_hour"]
+    counts = materialize(clean_ops.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("trips")), "hour_counts")
+    span = counts.agg(F.min("pickup_date").alias("first"), F.max("pickup_date").alias("last"))
+    first, last = span.first()
+    hours = (span.where("first is not null")
+             .select(F.explode(F.sequence("first", F.date_add("last", 1))).alias("pickup_date"))
+             .withColumn("pickup_hour", F.explode(F.sequence(F.lit(0), F.lit(23)))))
+    known = hours.join(counts, keys, "left").withColumn(
+        "trips", F.when(F.col("pickup_date") <= F.lit(last), F.coalesce("trips", F.lit(0.0))))
+
+    by_date = Window.partitionBy("pickup_hour").orderBy("pickup_date")  # one row a day
+    known = known.select("*", F.lag("trips", 1).over(by_date).alias("lag1"), F.lag("trips", 7).over(by_date).alias("lag7"),
+                         F.avg("trips").over(by_date.rowsBetween(-7, -1)).alias("week"))
+    means = weather_by_date.agg(F.avg("temperature_f").alias("t"), F.avg("rain_1h_mm").alias("r")).first()
+    data = (known.where("lag7 is not null").join(
+                weather_by_date.select("pickup_date", "temperature_f", "rain_1h_mm"), "pickup_date", "left")
+            .fillna({"temperature_f": means["t"] or 0.0, "rain_1h_mm": means["r"] or 0.0}))
+    data = materialize(data, "forecast_features")
+    rows = VectorAssembler(inputCols=["lag1", "lag7", "week", "temperature_f", "rain_1h_mm"], outputCol="features").transform(data)
+    train = rows.where(F.col("pickup_date") < F.lit(last))
+    if train.isEmpty():  # under nine days of trips: nothing to learn from
+        return rows.limit(0).select(*keys, F.col("trips").alias("actual_trips"), F.col("trips").alias("predicted_trips"))
     model = LinearRegression(regParam=0.1, labelCol="trips").fit(train)
-    target = data.where(F.col("pickup_date") >= last)
-    return (model.transform(target)
-            .select("pickup_date", "pickup_hour", F.col("trips").alias("actual_trips"),
+    return (model.transform(rows.where(F.col("pickup_date") >= F.lit(last)))
+            .select(*keys, F.col("trips").alias("actual_trips"),
                     F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_trips")))
 
 

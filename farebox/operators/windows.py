@@ -22,11 +22,11 @@ def daily_moving_average(daily: DataFrame, days: int = 7) -> DataFrame:
     """
     spread = daily.select(
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"), "pickup_date", "total_trips")
-    spread = spread.select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"),
+    spread = spread.select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"), "_k",
                            F.col("total_trips").alias("_t"))
-    windows = spread.groupBy("pickup_date").agg(F.sum("_t").alias("_sum"),
-                                                F.count(F.lit(1)).alias("days_in_window"))
-    return (daily.select("pickup_date", "total_trips").join(windows, "pickup_date")
+    windows = spread.groupBy("pickup_date").agg(F.sum("_t").alias("_sum"), F.count(F.lit(1)).alias("days_in_window"),
+                                                F.max(F.when(F.col("_k") == 0, F.col("_t"))).alias("total_trips"))
+    return (windows.where(F.col("total_trips").isNotNull())
             .select("pickup_date", "total_trips", F.col("days_in_window").cast("int"),
                     exact_ratio(F.col("_sum"), F.col("days_in_window")).alias("avg_7d")))
 

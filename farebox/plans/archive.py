@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import quality, reports, windows
 from farebox.operators.cleaning import dedupe_rows, quarantine_archive_trips
 from farebox.plans import tables as t
+from farebox.sources.files import published
 
 
 def scan_archive_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +32,9 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the archive beside the clean data and read the rows back."""
     from farebox.schemas import ARCHIVE_SCHEMA
     from farebox.session import scratch_path
-    path = scratch_path(spark, "quarantine")
+    base = scratch_path(spark, "archive")
+    path = f"{base}/quarantined"
+    t.clean_archive(spark, root).hint("rebalance").write.parquet(f"{base}/clean")
     write_quarantine(t.archive(spark, root), path)
     from pyspark.sql import types as T
     schema = T.StructType(list(ARCHIVE_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
@@ -39,11 +42,13 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_mart(spark: SparkSession, root: str) -> DataFrame:
-    return t.daily(spark, root)
+    """The written daily mart, partitioned by month."""
+    return published(t.daily(spark, root), "trips_daily", "pickup_month")
 
 
 def hourly_mart(spark: SparkSession, root: str) -> DataFrame:
-    return t.hourly(spark, root)
+    """The written hourly mart, partitioned by date."""
+    return published(t.hourly(spark, root), "trips_hourly", "pickup_date")
 
 
 def busiest_days(spark: SparkSession, root: str) -> DataFrame:

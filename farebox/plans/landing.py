@@ -18,7 +18,7 @@ from farebox.operators.weather import (
 from farebox.plans import tables as t
 from farebox.schemas import OPS_NAMES, OPS_SCHEMA, WEATHER_NAMES, WEATHER_SCHEMA
 from farebox.session import scratch_path
-from farebox.sources.files import land_json_days, land_parquet_days, materialize, scan_day_partitions
+from farebox.sources.files import land_json_days, land_parquet_days, materialize, read_stored, scan_day_partitions
 
 LANDED_TEXT_SCHEMA = T.StructType(list(OPS_SCHEMA.fields) + [
     T.StructField("year", T.StringType()), T.StructField("month", T.StringType()),
@@ -61,9 +61,13 @@ def backfill_ops_days(trips: DataFrame, landing_root: str) -> None:
     land_parquet_days(rows.withColumn("_day", F.to_date("pickup_datetime")), landing_root, "_day")
 
 
+def _day_path(landing_root: str, day: dt.date) -> str:
+    return f"{landing_root.rstrip('/')}/year={day:%Y}/month={day:%m}/day={day:%d}"
+
+
 def read_landed_day(spark: SparkSession, landing_root: str, day: dt.date) -> DataFrame:
-    path = f"{landing_root.rstrip('/')}/year={day:%Y}/month={day:%m}/day={day:%d}"
-    return spark.read.schema(LANDED_TEXT_SCHEMA).option("basePath", landing_root).parquet(path)
+    return (spark.read.schema(LANDED_TEXT_SCHEMA).option("basePath", landing_root)
+            .parquet(_day_path(landing_root, day)))
 
 
 def landed_day_counts(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -98,7 +102,7 @@ def upsert_landed_ops(spark: SparkSession, trips: DataFrame, landing_root: str)
     # a day that lost all its trips gets no rows above, so its partition is emptied here
     for day in left - {r["_day"] for r in merged.select("_day").distinct().collect()}:
         (spark.createDataFrame([], OPS_SCHEMA).write.mode("overwrite")
-         .parquet(f"{landing_root.rstrip('/')}/year={day:%Y}/month={day:%m}/day={day:%d}"))
+         .parquet(_day_path(landing_root, day)))
     after = landed_day_counts(spark, landing_root)
     return (after.join(added_counts, "pickup_date", "left")
             .select("pickup_date", "rows",
@@ -126,47 +130,49 @@ def read_landed_weather(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def _finished_nights(spark: SparkSession, state_path: str) -> set:
-    try:
-        return {r["night"] for r in spark.read.parquet(state_path).select("night").distinct().collect()}
-    except AnalysisException:
-        return set()
+    stored = read_stored(spark, state_path)
+    return set() if stored is None else {r["night"] for r in stored.select("night").distinct().collect()}
 
 
 def nightly_refresh(spark: SparkSession, trips: DataFrame, weather_files: DataFrame,
-                    landing_root: str, state_root: str, nights_per_batch: int = 31) -> DataFrame:
+                    landing_root: str, state_root: str, mart_root: str, nights_at_once: int = 1) -> DataFrame:
     """Replay the nightly sequence for every business date, in date order.
 
     The night of D lands the trips picked up on D that reached the database
     before D+1 00:00 (later rows missed that night's extract), replacing only
-    D's partition.  Nights run in batches of consecutive dates: each batch is
-    one landing write, after which its nights are recorded as finished in a
-    state table and the joined mart is rebuilt from all landed rows.  A
-    restart skips finished nights, so rerunning one changes nothing.
-    Returns the joined mart after the last night.
+    D's partition, then brings the joined mart up to date and is recorded as
+    finished.  A night's trips can only change the mart's row of that date, so
+    only that partition is written.  A restart goes on with the first unfinished
+    night.  To catch up on many nights, ``nights_at_once`` of them can share
+    these steps; the result is the same.  Returns the joined mart after the
+    last night.
     """
-    state_path = f"{state_root.rstrip('/')}/finished_nights"
+    state_path, mart = f"{state_root.rstrip('/')}/finished_nights", f"{mart_root.rstrip('/')}/trips_with_weather"
     bounds = trips.agg(F.min(F.to_date("pickup_datetime")).alias("lo"),
                        F.max(F.to_date("pickup_datetime")).alias("hi")).first()
-    weather_day = home_weather_by_date(read_weather_bodies(weather_files))
-    on_time = (trips.select(*OPS_NAMES)
-               .withColumn("_day", F.to_date("pickup_datetime"))
-               .where(F.col("created_at") < F.date_add("_day", 1).cast("timestamp_ntz")))
-    done = _finished_nights(spark, state_path)
-    pending = []
-    night = bounds["lo"]
+    weather_day = materialize(home_weather_by_date(read_weather_bodies(weather_files)), "night_weather")
+    done, pending, night = _finished_nights(spark, state_path), [], bounds["lo"]
     while night is not None and night <= bounds["hi"]:
         if night not in done:
             pending.append(night)
         night += dt.timedelta(days=1)
-    for i in range(0, len(pending), nights_per_batch):
-        batch = pending[i:i + nights_per_batch]
-        land_parquet_days(on_time.where(F.col("_day").isin(batch)), landing_root, "_day")
-        spark.createDataFrame([(d,) for d in batch], "night date").write.mode("append").parquet(state_path)
-    try:
-        landed = scan_day_partitions(spark, landing_root).select(*OPS_NAMES)
-    except AnalysisException:
-        landed = spark.createDataFrame([], OPS_SCHEMA)
-    return join_weather(ops_daily_rollup(clean_ops_trips(landed)), weather_day)
+    picked_up, day = F.col("pickup_datetime"), F.to_date("pickup_datetime")
+    for nights in (pending[i:i + nights_at_once] for i in range(0, len(pending), nights_at_once)):
+        start, end = (F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in (nights[0], nights[-1] + dt.timedelta(days=1)))
+        in_time = trips.select(*OPS_NAMES, day.alias("_day")).where(
+            (picked_up >= start) & (picked_up < end) & day.isin(nights)
+            & (F.col("created_at") < F.date_add(day, 1).cast("timestamp_ntz")))
+        land_parquet_days(in_time, landing_root, "_day")
+        landed = read_stored(spark, landing_root)
+        if landed is not None:
+            landed = landed.where(F.make_date("year", "month", "day").isin(nights))
+            (join_weather(ops_daily_rollup(clean_ops_trips(landed)), weather_day).coalesce(1)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date").parquet(mart))
+        spark.createDataFrame([(d,) for d in nights], "night date").coalesce(1).write.mode("append").parquet(state_path)
+    columns = join_weather(ops_daily_rollup(clean_ops_trips(trips)), weather_day).schema
+    if read_stored(spark, mart) is None:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(mart).select(*columns.names)
 
 
 def land_ops_day_query(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 8, 15)) -> DataFrame:
@@ -199,4 +205,4 @@ def ingest_weather_query(spark: SparkSession, root: str) -> DataFrame:
 def nightly_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "nightly")
     return nightly_refresh(spark, t.ops(spark, root), t.weather_files(spark, root),
-                           f"{base}/landing", f"{base}/state")
+                           f"{base}/landing", f"{base}/state", f"{base}/marts", nights_at_once=31)

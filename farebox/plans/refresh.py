@@ -146,11 +146,23 @@ def refresh_marts(spark: SparkSession, archive_path: str, ops_path: str | None,
     return result
 
 
+def refresh_from_root(spark: SparkSession, raw_root: str, mart_root: str, archive: str = "archive_trips.parquet",
+                      ops: str = "ops_trips.parquet", weather: str = "weather_files.parquet",
+                      weather_json: bool = False) -> RefreshResult:
+    """Rebuild all marts from the three sources under one raw root."""
+    raw_root = raw_root.rstrip("/")
+    return refresh_marts(spark, f"{raw_root}/{archive}", f"{raw_root}/{ops}", f"{raw_root}/{weather}", mart_root,
+                         weather_json)
+
+
 def register_marts(spark: SparkSession, mart_root: str, database: str | None = None) -> DataFrame:
-    """Register the marts found under ``mart_root`` as catalog tables and
-    report the rows each current partition exposes through the catalog."""
+    """Register the marts found under ``mart_root`` as catalog tables, in
+    ``database`` (made if absent) if it is given, and report the rows each
+    current partition exposes through the catalog; none if there is no mart."""
     mart_root = mart_root.rstrip("/")
-    frames = []
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    frames = [spark.createDataFrame([], "mart string, partition_value string, rows bigint")]
     for name, (part, ddl) in MART_LAYOUT.items():
         table = f"{database}.{name}" if database else name
         path = f"{mart_root}/{name}"
@@ -184,15 +196,10 @@ def mart_reports(spark: SparkSession, database: str | None = None) -> dict[str,
 def refresh_marts_query(spark: SparkSession, root: str) -> DataFrame:
     """Refresh into a fresh mart folder under the shared checkpoint folder and
     return the stage counts."""
-    root = root.rstrip("/")
-    result = refresh_marts(spark, f"{root}/archive_trips.parquet", f"{root}/ops_trips.parquet",
-                           f"{root}/weather_files.parquet", scratch_path(spark, "marts"))
-    return result.as_frame(spark)
+    return refresh_from_root(spark, root, scratch_path(spark, "marts")).as_frame(spark)
 
 
 def register_marts_query(spark: SparkSession, root: str) -> DataFrame:
-    root = root.rstrip("/")
     marts = scratch_path(spark, "marts")
-    refresh_marts(spark, f"{root}/archive_trips.parquet", f"{root}/ops_trips.parquet",
-                  f"{root}/weather_files.parquet", marts)
+    refresh_from_root(spark, root, marts)
     return register_marts(spark, marts)

@@ -30,6 +30,10 @@ def weather_files(spark: SparkSession, root: str) -> DataFrame:
     return scan_parquet(spark, table_path(root, "weather_files"))
 
 
+def taxi_zones(spark: SparkSession, root: str) -> DataFrame:
+    return scan_parquet(spark, table_path(root, "taxi_zones"))
+
+
 def weather_records(spark: SparkSession, root: str) -> DataFrame:
     return read_weather_bodies(weather_files(spark, root))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import reports
 from farebox.operators import weather as w
 from farebox.plans import tables as t
+from farebox.sources.files import published
 
 
 def flatten_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +35,8 @@ def clean_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ops_weather_mart(spark: SparkSession, root: str) -> DataFrame:
-    return t.joined(spark, root)
+    """The written mart of daily trips with weather, partitioned by date."""
+    return published(t.joined(spark, root), "trips_with_weather", "pickup_date")
 
 
 def weather_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:

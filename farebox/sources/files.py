@@ -112,6 +112,14 @@ def write_mart(df: DataFrame, path: str, partition_by: str) -> None:
      .option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path))
 
 
+def published(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    """``df`` as the mart ``name`` holds it once written, in a new folder under the shared checkpoint folder."""
+    from farebox.session import scratch_path
+    path = scratch_path(df.sparkSession, name)
+    write_mart(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_nanosecond_parquet(spark: SparkSession, path: str, schema: T.StructType = OPS_SCHEMA) -> DataFrame:
     """Read Parquet files whose timestamps were stored in nanoseconds.
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["archive_trips", "ops_trips", "weather_payloads", "weather_files"]
+TABLES = ["archive_trips", "ops_trips", "weather_payloads", "weather_files", "taxi_zones"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
