@@ -23,7 +23,7 @@ def test_day_slice_is_pushed_to_the_scan(spark):
 
 
 def test_cleaning_filters_reach_the_archive_scan(spark):
-    p = plan(archive.daily_mart(spark, data_root("sf0.01")))
+    p = plan(t.daily(spark, data_root("sf0.01")))
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in p
 
 
@@ -40,7 +40,7 @@ def test_top_k_reports_use_a_bounded_sort(spark):
 
 def test_no_python_evaluation_in_query_plans(spark):
     root = data_root("sf0.01")
-    for df in (archive.busiest_hours(spark, root), weather.ops_weather_mart(spark, root),
+    for df in (archive.busiest_hours(spark, root), t.joined(spark, root),
                weather.flatten_weather(spark, root), analytics.trips_asof_weather(spark, root),
                analytics.fare_percentiles_by_hour(spark, root)):
         p = plan(df)
