@@ -148,9 +148,10 @@ def test_nightly_refresh_resumes(spark):
     base = fresh()
     ops, files = t.ops(spark, root), t.weather_files(spark, root)
     early = ops.where(F.to_date("pickup_datetime") < F.lit("2025-08-01"))
-    landing.nightly_refresh(spark, early, files, f"{base}/landing", f"{base}/state")
-    final = landing.nightly_refresh(spark, ops, files, f"{base}/landing", f"{base}/state")
-    fresh_run = landing.nightly_refresh(spark, ops, files, f"{fresh()}/landing", f"{fresh()}/state")
+    landing.nightly_refresh(spark, early, files, f"{base}/landing", f"{base}/state", f"{base}/marts", 31)
+    final = landing.nightly_refresh(spark, ops, files, f"{base}/landing", f"{base}/state", f"{base}/marts", 31)
+    fresh_run = landing.nightly_refresh(spark, ops, files, f"{fresh()}/landing", f"{fresh()}/state",
+                                        f"{fresh()}/marts", 31)
     assert sorted(final.collect()) == sorted(fresh_run.collect())
 
 
