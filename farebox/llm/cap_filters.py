@@ -1,17 +1,18 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-Directions are sums of one code word from each half of the rotated space, so a
+Directions are sums of one code word from each half of a rotated space, so a
 vector finds all directions it is close to from two short lists of scores.
-Vectors that share a direction are compared in double precision.  The chance
-that two vectors with the wanted cosine share none of their directions is far
-below one in a hundred.
+Vectors that share a direction are compared in double precision.  The more
+vectors there are, the narrower the directions, and the more often two similar
+vectors share none.  Several independent codes make up for that: so many are
+drawn that two vectors with the wanted cosine meet with a chance of ``RECALL``,
+whatever the number of vectors.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -22,34 +23,66 @@ from farebox.llm.components import connected_components
 from farebox.llm.storage import materialized
 
 COSINE = 0.9
-#: Directions that a vector is close to, on average.
-DIRECTIONS = 60
+#: Chance that two vectors with exactly the wanted cosine are compared; for closer ones it is higher.
+RECALL = 0.999
+#: Directions of one code that a vector is close to, on average.
+DIRECTIONS = 10
+#: Pairs of random vectors that show how often a code misses one.
+TRIALS = 500
+#: Shorter vectors are filled up with zeros, as halves of very few dimensions have too few directions.
+LEAST_SIZE = 16
 #: Vectors that share a direction by chance, on average.
 CHANCE = 100
 #: Members of a direction that are compared at once; larger groups are compared block by block.
 BLOCK = 2000
 
 
+def _least_cosine(size: int, share: float) -> float:
+    """The cosine with a fixed direction that this share of all directions in ``size`` dimensions exceeds."""
+    cosines = np.linspace(1, 0, 200_001)
+    above = np.cumsum((1 - cosines ** 2) ** ((size - 3) / 2))
+    return float(np.interp(share, above / above[-1] / 2, cosines))
+
+
+def _pairs(size: int, cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at the given cosine."""
+    one, other = rng.normal(size=(2, TRIALS, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return one, cosine * one + math.sqrt(1 - cosine ** 2) * other
+
+
 class CapFilters:
-    """Random product code for ``size`` dimensions, fitted to the number of vectors."""
+    """Random product codes for ``size`` dimensions, fitted to the number of vectors and the wanted cosine."""
 
-    def __init__(self, size: int, rows: int, seed: int = 5):
+    def __init__(self, size: int, rows: int, cosine: float = COSINE, seed: int = 5):
         rng = np.random.default_rng(seed)
+        space = max(size, LEAST_SIZE)
         share = min(0.1, CHANCE / max(rows, 1))
         self.words = max(4, math.ceil(math.sqrt(DIRECTIONS / share)))
-        self.rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
-        half = max(size // 2, 1)
-        self.codes = [rng.normal(size=(self.words, n)) for n in (half, size - half)]
-        self.codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-9) if c.size else c
-                      for c in self.codes]
-        # for a random unit vector the sum of two scores is about normal with this spread
-        self.least = NormalDist().inv_cdf(1 - share) * math.sqrt(2 / size)
-
-    def near(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The sorted directions that each unit vector is close to; always its closest one."""
-        turned = vectors @ self.rotation
-        half = self.codes[0].shape[1]
-        left, right = turned[:, :half] @ self.codes[0].T, turned[:, half:] @ self.codes[1].T
+        # a direction is the sum of two unit vectors at right angles
+        self.least = _least_cosine(space, share) * math.sqrt(2)
+        self.codes: list[tuple[np.ndarray, np.ndarray]] = []
+        missed = 1.0
+        while missed > 1 - RECALL:
+            code = self._code(space, rng)
+            one, other = (self._near(x, code) for x in _pairs(space, min(cosine, 1.0), rng))
+            apart = sum(not np.intersect1d(a, b, assume_unique=True).size for a, b in zip(one, other))
+            missed *= (apart + 1) / (TRIALS + 2)
+            self.codes.append((code[0][:size], code[1][:size]))
+
+    def _code(self, space: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The code words of both halves of a randomly rotated space, one in each column."""
+        rotation = np.linalg.qr(rng.normal(size=(space, space)))[0]
+        halves = []
+        for axes in (rotation[:, :space // 2], rotation[:, space // 2:]):
+            words = rng.normal(size=(axes.shape[1], self.words))
+            halves.append(axes @ (words / np.linalg.norm(words, axis=0)))
+        return halves[0], halves[1]
+
+    def _near(self, vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        left, right = vectors @ code[0], vectors @ code[1]
         order = np.argsort(-right, axis=1)
         out = []
         for a, b, by in zip(left, right, order):
@@ -57,9 +90,14 @@ class CapFilters:
             first = np.repeat(np.arange(len(a)), counts)
             second = by[np.arange(len(first)) - np.repeat(np.cumsum(counts) - counts, counts)]
             found = np.append(first * self.words + second, int(a.argmax()) * self.words + int(b.argmax()))
-            out.append(np.unique(found).astype(np.int32))
+            out.append(np.unique(found))
         return out
 
+    def near(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The sorted directions that each unit vector is close to; always the closest one of each code."""
+        found = [self._near(vectors, code) for code in self.codes]
+        return [np.concatenate([x + k * self.words ** 2 for k, x in enumerate(own)]) for own in zip(*found)]
+
 
 def _distinct(vectors: DataFrame) -> DataFrame:
     """One row for each different usable vector: its smallest id, how often it is there, and its numbers."""
@@ -121,7 +159,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     distinct = materialized(_distinct(vectors), "vectors")
     total = distinct.count()
     sizes = [r[0] for r in distinct.select(F.size("vector")).distinct().collect()]
-    codes = {size: CapFilters(size, total) for size in sizes}
+    codes = {size: CapFilters(size, total, cosine) for size in sizes}
     shared = vectors.sparkSession.sparkContext.broadcast(codes)
 
     def directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,11 +169,11 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 part = batch.filter(pa.array(lengths == size))
                 rows = _unit(np.array(part.column(2).flatten()).reshape(part.num_rows, size))
                 near = [x for i in range(0, len(rows), 1000) for x in shared.value[size].near(rows[i:i + 1000])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near, pa.list_(pa.int32()))],
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near, pa.list_(pa.int64()))],
                                                  [*part.schema.names, "directions"])
 
     near = materialized(distinct.mapInArrow(
-        directions, "first_id bigint, copies bigint, vector array<double>, directions array<int>"), "directions")
+        directions, "first_id bigint, copies bigint, vector array<double>, directions array<bigint>"), "directions")
     size = F.size("vector").alias("dimensions")
     spread = near.select("*", size, F.explode("directions").alias("direction"))
     blocks = (near.select(size, F.explode("directions").alias("direction")).groupBy("dimensions", "direction")

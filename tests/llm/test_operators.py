@@ -292,6 +292,33 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(usable, len(rows)))
 
 
+def vector_pairs(rng, count, size, cosine):
+    a, b = rng.normal(size=(2, count, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    return a, cosine * a + math.sqrt(1 - cosine ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("size, rows", [(64, 2000), (64, 100_000), (64, 5_000_000), (2, 100_000), (300, 1_000_000)])
+def test_similar_vectors_share_a_direction_at_every_table_size(size, rows):
+    filters = cap_filters.CapFilters(size, rows)
+    a, b = (filters.near(x) for x in vector_pairs(np.random.default_rng(14), 1500, size, 0.9))
+    assert np.mean([bool(np.intersect1d(x, y).size) for x, y in zip(a, b)]) > 0.995
+
+
+def test_near_vectors_are_found_with_the_directions_of_millions(spark, monkeypatch):
+    a, b = vector_pairs(np.random.default_rng(15), 400, 64, 0.901)
+    x = np.concatenate([a, b])
+    monkeypatch.setattr(cap_filters, "CHANCE", cap_filters.CHANCE * len(x) / 5_000_000)
+    found = {r.vec_id: r for r in cap_filters.near_vectors(spark.createDataFrame(
+        list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")).collect()}
+    linked = x @ x.T >= 0.9
+    np.fill_diagonal(linked, False)
+    assert linked.sum() >= 800
+    assert sum(r.n_links for r in found.values()) >= 0.99 * linked.sum()
+    assert np.mean([found[i + 400].component_id == i for i in range(400)]) >= 0.99
+
+
 # encoding, packing
 
 def test_encoder_agrees_with_the_library():
