@@ -1,7 +1,8 @@
 """Document fingerprints by winnowing, in SQL functions only.
 
-A text becomes a sequence of pieces (words; longer runs are cut every
-``PIECE_CHARS`` characters, so text without spaces has pieces too).  Every
+A text becomes a sequence of pieces: words, and in longer runs without a space
+the ``PIECE_CHARS`` characters from every character on, so that pieces do not
+depend on where a run starts.  Every
 ``gram`` pieces are hashed, and each window of ``window`` neighbouring hashes
 keeps its smallest one, the rightmost on ties.  Two texts that share
 ``gram + window - 1`` pieces in a row therefore share a kept hash, and the kept
@@ -44,6 +45,13 @@ def _entries(pieces: Column, gram: int) -> Column:
     return F.when(F.size(pieces) >= gram, grams).otherwise(F.array(packed(F.xxhash64(pieces), F.lit(0))))
 
 
+def _piece_pattern() -> str:
+    """Finds the pieces of a text as its first group: whole shorter words, or a piece at every character."""
+    char = "[^\\x20\\x09-\\x0D]"
+    rest = f"{char}{{1,{PIECE_CHARS - 1}}}+(?!{char})"
+    return f"(?=((?<!{char}){rest}|{char}{{{PIECE_CHARS}}}))(?:{rest}|{char})"
+
+
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """The kept hashes of a text in order of position, packed with their positions.
 
@@ -52,9 +60,8 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """
     if gram < 1 or window < 2:
         raise ValueError("gram must be at least 1 and window at least 2")
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))),
-                                 F.lit(f"[^\\x20\\x09-\\x0D]{{1,{PIECE_CHARS}}}"), F.lit(0))
-    kept = _let(words, lambda p: F.when(
+    pieces = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_piece_pattern()), F.lit(1))
+    kept = _let(pieces, lambda p: F.when(
         F.size(p) > 0,
         _let(_entries(p, gram), lambda e: F.array_distinct(_windows(e, window)))))
     return F.coalesce(kept, F.array().cast("array<bigint>"))

@@ -54,6 +54,21 @@ def test_shared_passages_share_a_hash(spark):
     assert set(a.h) & set(b.h)
 
 
+def test_passages_without_spaces_are_found_at_any_offset(spark):
+    rng = random.Random(16)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    whole, moved, part = kept(spark, [text, "x" + text, "yz " + text[301:330]])
+    assert len(set(whole.h) & set(moved.h)) > 0.95 * len(whole.h)
+    assert set(whole.h) & set(part.h)
+
+
+def test_words_are_single_pieces(spark):
+    words = ["a", "b" * 23, "c" * 24, "d" * 25, "e"]
+    found = spark.createDataFrame([(" ".join(words),)], "text string").select(
+        F.regexp_extract_all("text", F.lit(winnowing._piece_pattern()), F.lit(1))).first()[0]
+    assert found == ["a", "b" * 23, "c" * 24, "d" * 24, "d" * 24, "e"]
+
+
 def test_odd_texts_have_fingerprints(spark):
     rows = kept(spark, ODD_TEXTS)
     assert [len(r.k) for r in rows[:5]] == [0, 0, 0, 1, 1]
