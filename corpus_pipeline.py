@@ -31,10 +31,17 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    further = materialized(
-        jaccard_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "duplicates")
-    return docs.join(further, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the row with the smallest id of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    """
+    numbered = materialized(docs.withColumn("row number", F.monotonically_increasing_id()), "numbered")
+    groups = jaccard_join.near_duplicates(numbered.select(F.col("row number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row number")
+    first = materialized(groups.join(numbered.select("row number", "doc_id"), "row number").groupBy("component_id")
+                         .agg(F.min(order).alias("first")).select("first.row number"), "first-of-groups")
+    return numbered.join(first, "row number", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
