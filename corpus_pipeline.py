@@ -25,9 +25,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not."""
+    """Drops documents that are more likely toxic than not; none if no label says what is toxic."""
     chain = toxicity.train(docs, toxicity_labels(spark, sf_dir), CATEGORIES)
-    return toxicity.judge_toxicity(docs, chain).where("p_toxic < 0.5").select(*docs.columns)
+    return toxicity.judge_toxicity(docs, chain).where("p_toxic <= 0.5").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

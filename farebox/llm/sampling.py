@@ -13,7 +13,12 @@ def for_learning(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 != 0
 
 
+def drawn(count: int, most: int, key: str = "doc_id") -> Column:
+    """True for about ``most`` of ``count`` rows, the same ones each time; for all if there are fewer."""
+    share = min(1.0, most / max(count, 1))
+    return random_key(F.col(key), seed=7) <= F.lit(int(share * ((1 << 63) - 1024)))
+
+
 def sampled(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
     """About ``most`` rows, the same ones each time; all rows if there are fewer."""
-    share = min(1.0, most / max(rows.count(), 1))
-    return rows.where(random_key(F.col(key), seed=7) <= F.lit(int(share * ((1 << 63) - 1024))))
+    return rows.where(drawn(rows.count(), most, key))

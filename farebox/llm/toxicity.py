@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from farebox.llm.sampling import sampled
+from farebox.llm.sampling import drawn
 from farebox.llm.shingles import text_chunks, word_hashes
 from farebox.llm.storage import small_batches
 
@@ -129,11 +129,16 @@ class ToxicityChain:
 def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int = SAMPLE) -> ToxicityChain:
     """A chain for the 0/1 columns ``categories`` of ``labels``, in their order.
 
-    Learns from about ``most`` documents that have all labels.  Labels and
-    documents are matched by ``doc_id``.  Without any, every chance is one half.
+    Learns each category from about ``most`` documents that have its label.
+    Labels and documents are matched by ``doc_id``; of several labels the
+    highest counts.  Without any, every chance is exactly one half.
     """
-    complete = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
-    chosen = sampled(complete, most)
+    known = labels.where("doc_id is not null").groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
+    counts = known.agg(*[F.count(c).alias(c) for c in categories]).first()
+    useful = F.lit(False)
+    for category in categories:
+        useful |= F.col(category).isNotNull() & drawn(counts[category], most)
+    chosen = known.where(useful)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,10 +163,12 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: i
     earlier, models = np.zeros((len(lists), 0)), []
     for category in categories:
         wanted = found[category].to_numpy().astype(float)
-        models.append(fit_linear(texts, earlier, wanted, len(slots)))
+        labelled = ~np.isnan(wanted)
+        learn = np.flatnonzero(labelled)
+        models.append(fit_linear(texts.take(learn), earlier[learn], wanted[learn], len(slots)))
         unseen = np.zeros(len(lists))
         for fold in range(FOLDS if category != categories[-1] else 0):
-            learn, test = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
+            learn, test = np.flatnonzero(labelled & (folds != fold)), np.flatnonzero(folds == fold)
             model = fit_linear(texts.take(learn), earlier[learn], wanted[learn], len(slots))
             unseen[test] = model.chances(texts.take(test).dot(model.words), earlier[test])
         earlier = np.column_stack([earlier, unseen])

@@ -17,3 +17,15 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     found = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert found.columns == ["doc_id", "text"]
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (None, b), (2, c), (3, d), (None, e)], key=str)
+
+
+def test_missing_labels_drop_no_clean_document(spark, tmp_path):
+    rng = random.Random(2)
+    # "badword" stands for an insult
+    docs = spark.createDataFrame([(i, words(rng, 30) + " badword" * (i % 4 == 0)) for i in range(400)],
+                                 "doc_id bigint, text string")
+    kept = {}
+    for name, rows in {"none": [], "no quality": [(i, None, int(i % 4 == 0)) for i in range(400)]}.items():
+        spark.createDataFrame(rows, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        kept[name] = {r.doc_id for r in corpus_pipeline.not_toxic(spark, docs, f"{tmp_path}/{name}").collect()}
+    assert kept == {"none": set(range(400)), "no quality": {i for i in range(400) if i % 4}}
