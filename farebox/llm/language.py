@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from farebox.llm.mixture import random_key
-from farebox.llm.sampling import sampled
+from farebox.llm.sampling import sampled_of_each
 from farebox.llm.shingles import text_chunks
 from farebox.llm.storage import small_batches
 
@@ -25,6 +25,8 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 SAMPLE = 6000
+#: Texts of each language to learn from at least, if there are so many.
+LEAST_TEXTS = 100
 SAMPLE_CHARS = 1024
 UNKNOWN = "und"
 
@@ -126,11 +128,11 @@ def _crops(texts: list[str], rng: np.random.Generator) -> np.ndarray:
 def train(labelled: DataFrame, most: int = SAMPLE) -> ByteConvNet | None:
     """A network for the values of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Learns from about ``most`` texts, ``SAMPLE_CHARS`` characters from anywhere
-    in each.  Rows with null text or language are left out; without any other
+    Learns from about ``most`` texts, and from more of rare languages, so that
+    none is missing; ``SAMPLE_CHARS`` characters from anywhere in each.  Rows with null text or language are left out; without any other
     row there is no network.
     """
-    rows = sampled(labelled.where("text is not null and lang is not null"), most)
+    rows = sampled_of_each(labelled.where("text is not null and lang is not null"), "lang", most, LEAST_TEXTS)
     span = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     at = (random_key(F.col("doc_id"), seed=3) % span + 1).cast("int")
     found = rows.select(F.substring("text", at, F.lit(SAMPLE_CHARS)).alias("text"), "lang").collect()

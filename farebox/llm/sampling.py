@@ -22,3 +22,13 @@ def drawn(count: int, most: int, key: str = "doc_id") -> Column:
 def sampled(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
     """About ``most`` rows, the same ones each time; all rows if there are fewer."""
     return rows.where(drawn(rows.count(), most, key))
+
+
+def sampled_of_each(rows: DataFrame, by: str, most: int, least: int, key: str = "doc_id") -> DataFrame:
+    """About ``most`` rows, and more of rare values of ``by``: about ``least`` of each, or all that there are."""
+    counts = {r[by]: r["count"] for r in rows.groupBy(by).count().collect()}
+    total, chosen = sum(counts.values()), F.lit(False)
+    rare = {value: n for value, n in counts.items() if n * most < least * total}
+    for value, n in rare.items():
+        chosen |= (F.col(by) == F.lit(value)) & drawn(n, least, key)
+    return rows.where(drawn(total, most, key) | chosen)

@@ -216,6 +216,16 @@ def test_language_is_learned(spark):
     assert language.identify(docs, None).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    langs = ["rare" if i % 1000 == 7 else "often" for i in range(4000)]
+    texts = ["esch ung tz" if lang == "rare" else "bar lor min" for lang in langs]
+    docs = documents(spark, texts, lang=langs)
+    net = language.train(docs, most=200)
+    assert net.languages == ["often", "rare"]
+    found = language.identify(docs.where("lang = 'rare'"), net).collect()
+    assert [r.lang_pred for r in found] == ["rare"] * 4
+
+
 def test_toxicity_chain_finds_words_in_long_texts(spark):
     rng = random.Random(8)
     # "badword" and "worseword" stand for insults
