@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import (bpe, cap_filters, jaccard_join, language, mixture, packing, sampling, toxicity,
-                         url_filter)
+from farebox.llm import (bpe, cap_filters, jaccard_join, language, mixture, packing, personal_data, sampling,
+                         toxicity, url_filter)
 from farebox.llm.storage import materialized
 
 URL_RULES = [
@@ -87,3 +87,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as rows of 2,048 token ids, ready for training."""
     return packing.pack_documents(table(spark, root, "documents"), bpe.vocabulary_path())
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data.
+
+    ``n_<kind>`` and ``base_sha256`` are of what patterns find; ``spans`` also
+    has what the learnt field adds, ``n_added`` of them.
+    """
+    docs = table(spark, root, "documents")
+    judged = personal_data.find_personal_data(docs.select("doc_id", "text"), personal_data.train(docs), ["doc_id"])
+    found, added = F.col("found"), F.col("added")
+    return judged.select(
+        "doc_id", *[personal_data.counted(found, k).alias(f"n_{k}") for k in personal_data.KINDS],
+        _hex(personal_data.written(found).cast("binary")).alias("base_sha256"),
+        personal_data.written(F.concat(found, added)).alias("spans"), F.size(added).cast("long").alias("n_added"))
