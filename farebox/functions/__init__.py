@@ -2,6 +2,5 @@
 
 from farebox.functions.columns import (
     business_date, date_of, duration_minutes, duration_seconds, exact_mean, exact_ratio,
-    exact_sum, format_time, hour_of, json_field, json_field_or, month_of, parse_date,
-    record_to_json, round2, time_on_day, to_micros, trip_fare, year_of,
+    exact_sum, hour_of, json_field, json_field_or, month_of, parse_date, to_micros, year_of,
 )

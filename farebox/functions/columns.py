@@ -60,11 +60,6 @@ def duration_minutes(start: str | Column, end: str | Column) -> Column:
     return duration_seconds(start, end) / F.lit(60.0)
 
 
-def round2(x: str | Column) -> Column:
-    """Round half up (away from zero) to two places, as a double."""
-    return F.round(as_decimal(x), 2).cast("double")
-
-
 def exact_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column:
     """``num / den`` for integral columns, rounded half up (away from zero) to
     ``places`` decimals with integer arithmetic only, as a double.
@@ -132,22 +127,6 @@ def local_time(utc_ts: str | Column, zone: str = "+05:30") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(utc_ts))
 
 
-def format_time(ts: str | Column, pattern: str) -> Column:
-    return F.date_format(_col(ts), pattern)
-
-
-def time_on_day(day: str | Column, hour: str | Column, minute: str | Column,
-                plus_minutes: str | Column | int = 0) -> Column:
-    """A zoneless timestamp at ``hour:minute`` of ``day``, plus some minutes
-    (which may run past midnight)."""
-    d = _col(day)
-    base = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), _col(hour), _col(minute),
-                                F.lit(0))
-    extra = plus_minutes if isinstance(plus_minutes, Column) else (
-        F.col(plus_minutes) if isinstance(plus_minutes, str) else F.lit(plus_minutes))
-    return base + F.make_dt_interval(F.lit(0), F.lit(0), extra.cast("int"), F.lit(0))
-
-
 def _path(path: str) -> str:
     return path if path.startswith("$") else "$." + path
 
@@ -195,10 +174,6 @@ def json_field_or(variant: Column, path: str, kind: str, parent: str, default=0)
             .otherwise(json_field(variant, path, kind)))
 
 
-def record_to_json(cols: list[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
-
-
 def to_micros(nanos: str | Column) -> Column:
     """Nanoseconds since the epoch (a long) as a zoneless microsecond timestamp.
     Independent of the session time zone."""
@@ -206,20 +181,14 @@ def to_micros(nanos: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def trip_fare(distance: str | Column, adjustment: str | Column, base: float = 3.00,
-              per_mile: float = 2.50) -> Column:
-    """The linear tariff: base + per_mile x distance + adjustment, rounded to cents."""
-    raw = (F.lit(base).cast(DECIMAL_TYPE) + F.lit(per_mile).cast(DECIMAL_TYPE) * as_decimal(distance)
-           + as_decimal(adjustment))
-    return F.round(raw, 2).cast("double")
-
-
 def whole_json(text: str | Column) -> Column:
     """The parsed value of a text that is one complete JSON value, else null.
 
     The parser ignores what follows a value.  So the text is parsed as a field
-    of an object, whose last field is reached only if nothing else follows it.
+    of an object, whose last field is reached only if nothing else follows it,
+    and as an element of a list, where no further fields can follow it.
     """
     parsed = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"the end":1}')))
-    return F.when(F.try_variant_get(parsed, "$['the end']", "int").isNotNull(),
+    alone = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]"))).isNotNull()
+    return F.when(F.try_variant_get(parsed, "$['the end']", "int").isNotNull() & alone,
                   F.try_variant_get(parsed, "$.value", "variant"))

@@ -7,10 +7,10 @@ final merge sees k rows per task whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import exact_mean, exact_ratio, exact_sum, year_of
+from farebox.functions.columns import decimal_parts, exact_mean, exact_ratio, exact_sum, units_of, year_of
 from farebox.operators.rollups import hour_of_day_rollup, month_rollup
 
 
@@ -102,19 +102,22 @@ def ops_zone_flows(clean_ops: DataFrame) -> DataFrame:
         exact_mean("fare_amount").alias("avg_fare"))
 
 
+def tipped(tip: str = "tip_amount") -> Column:
+    """Whether a tip was given; null and NaN are none."""
+    return F.coalesce((F.col(tip) > 0) & ~F.isnan(tip), F.lit(False))
+
+
 def tip_rate_by_payment(clean_ops: DataFrame) -> DataFrame:
+    """Per payment type, the trips, those with a tip, and tips as a percentage of fares where both are known."""
     both = F.col("tip_amount").isNotNull() & F.col("fare_amount").isNotNull()
-    tip = F.when(both, F.col("tip_amount").try_cast("decimal(18,6)"))
-    fare = F.when(both, F.col("fare_amount").try_cast("decimal(18,6)"))
-    agg = clean_ops.groupBy("payment_type").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.count(F.when(F.col("tip_amount") > 0, F.lit(1))).alias("tipped_trips"),
-        F.sum(tip).alias("_tip"), F.sum(fare).alias("_fare"))
-    units = 1_000_000
-    return agg.select(
+    sums = [F.sum(part).alias(f"_{name}_{i}") for name in ("tip", "fare")
+            for i, part in enumerate(decimal_parts(F.when(both, F.col(f"{name}_amount"))))]
+    totals = clean_ops.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("total_trips"), F.count_if(tipped()).alias("tipped_trips"), *sums)
+    return totals.select(
         "payment_type", "total_trips", "tipped_trips",
-        exact_ratio((F.col("_tip") * units * 100).cast("decimal(38,0)"),
-                    (F.col("_fare") * units).cast("decimal(38,0)")).alias("tip_pct"))
+        exact_ratio(units_of(F.col("_tip_0"), F.col("_tip_1")) * 100,
+                    units_of(F.col("_fare_0"), F.col("_fare_1"))).alias("tip_pct"))
 
 
 def payment_mix_daily(clean_ops: DataFrame) -> DataFrame:
@@ -225,8 +228,7 @@ def archive_payment_mix(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         exact_sum("total_amount").alias("total_revenue"),
         exact_mean("tip_amount").alias("avg_tip"),
-        exact_ratio(F.count(F.when(F.col("tip_amount") > 0, F.lit(1))) * 100,
-                    F.count(F.lit(1))).alias("tipped_pct"))
+        exact_ratio(F.count_if(tipped()) * 100, F.count(F.lit(1))).alias("tipped_pct"))
 
 
 def cbd_congestion_daily(clean: DataFrame) -> DataFrame:
@@ -235,8 +237,7 @@ def cbd_congestion_daily(clean: DataFrame) -> DataFrame:
     charged = F.col("cbd_congestion_fee") > 0
     per_day = clean.groupBy("pickup_date").agg(
         F.count(F.when(charged, F.lit(1))).alias("charged_trips"),
-        F.round(F.sum(F.when(charged, F.col("cbd_congestion_fee").try_cast("decimal(18,6)"))), 2)
-        .cast("double").alias("fee_revenue"),
+        exact_sum(F.when(charged, F.col("cbd_congestion_fee"))).alias("fee_revenue"),
         F.count(F.lit(1)).alias("_all"))
     return per_day.select("pickup_date", "charged_trips", F.coalesce("fee_revenue", F.lit(0.0)).alias("fee_revenue"),
                           exact_ratio(F.col("charged_trips") * 100, F.col("_all")).alias("charged_pct"))

@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import quality, reports, windows
-from farebox.operators.cleaning import dedupe_rows, quarantine_archive_trips
+from farebox.operators.cleaning import ARCHIVE, dedupe_rows, quarantine_archive_trips
 from farebox.plans import tables as t
-from farebox.sources.files import published
+from farebox.schemas import ARCHIVE_SCHEMA
+from farebox.sources.files import published, scan_mixed_files
 
 
 def scan_archive_trips(spark: SparkSession, root: str) -> DataFrame:
     return t.archive(spark, root)
 
 
+def land_archive_files(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Bring archive files of different forms into one table by pickup year and month; returns it.
+
+    Every row is landed, also repeated ones and those without a pickup time.
+    The table is replaced whole.
+    """
+    rows = scan_mixed_files(spark, source, ARCHIVE_SCHEMA)
+    pickup = F.col(ARCHIVE.pickup)
+    rows = rows.withColumns({"year": F.year(pickup), "month": F.month(pickup)})
+    (rows.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year", "month").parquet(table))
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 def dedupe_archive_trips(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_rows(t.archive(spark, root))
 
@@ -30,7 +46,6 @@ def write_quarantine(archive_df: DataFrame, path: str) -> None:
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the archive beside the clean data and read the rows back."""
-    from farebox.schemas import ARCHIVE_SCHEMA
     from farebox.session import scratch_path
     base = scratch_path(spark, "archive")
     path = f"{base}/quarantined"

@@ -18,7 +18,7 @@ from farebox.operators.weather import (
 from farebox.plans import tables as t
 from farebox.schemas import OPS_NAMES, OPS_SCHEMA, WEATHER_NAMES, WEATHER_SCHEMA
 from farebox.session import scratch_path
-from farebox.sources.files import land_json_days, land_parquet_days, materialize, read_stored, scan_day_partitions
+from farebox.sources.files import land_json_days, land_parquet_days, materialize, read_stored, scan_day_partitions, stored
 
 LANDED_TEXT_SCHEMA = T.StructType(list(OPS_SCHEMA.fields) + [
     T.StructField("year", T.StringType()), T.StructField("month", T.StringType()),
@@ -51,14 +51,15 @@ def land_day_from_database(spark: SparkSession, url: str, table: str, day: dt.da
     land_ops_day(extract_day(spark, url, table, day, slices, options), landing_root, day)
 
 
-def backfill_ops_days(trips: DataFrame, landing_root: str) -> None:
-    """Land every pickup day present at once, each into its own partition.
+def backfill_ops_days(trips: DataFrame, landing_root: str, whole: bool = False) -> None:
+    """Land every pickup day present at once, each into its own partition;
+    with ``whole``, days landed before that are not present are removed.
 
     Dynamic partition overwrite replaces exactly the days present, so a rerun
     after a stop (or a finished run) lands the same rows again, never twice.
     """
     rows = trips.select(*OPS_NAMES).where(F.col("pickup_datetime").isNotNull())
-    land_parquet_days(rows.withColumn("_day", F.to_date("pickup_datetime")), landing_root, "_day")
+    land_parquet_days(rows.withColumn("_day", F.to_date("pickup_datetime")), landing_root, "_day", whole=whole)
 
 
 def _day_path(landing_root: str, day: dt.date) -> str:
@@ -109,20 +110,20 @@ def upsert_landed_ops(spark: SparkSession, trips: DataFrame, landing_root: str)
                     F.coalesce("merged_rows", F.lit(0)).cast("long").alias("merged_rows")))
 
 
-def land_weather_days(records: DataFrame, landing_root: str) -> None:
+def land_weather_days(records: DataFrame, landing_root: str, whole: bool = False) -> None:
     """Write weather records as JSON lines under ``year=/month=/day=`` of
     their business date, replacing the partitions of dates present."""
-    land_json_days(records.withColumn("_day", F.to_date("date")), landing_root, "_day")
+    land_json_days(records.withColumn("_day", F.to_date("date")), landing_root, "_day", whole)
 
 
-def ingest_weather(payloads: DataFrame, landing_root: str) -> dict:
+def ingest_weather(payloads: DataFrame, landing_root: str, whole: bool = False) -> dict:
     """Flatten payloads, land the latest record per business date and city,
     and report the landed records and the rejected payloads by reason."""
     from farebox.operators.weather import weather_rejects
-    records = materialize(ingest_weather_records(payloads), "weather_ingest")
-    land_weather_days(records, landing_root)
-    rejected = {r["reason"]: r["rows"] for r in weather_rejects(payloads).collect()}
-    return {"records": records.count(), "rejected": rejected}
+    with stored(ingest_weather_records(payloads), "weather_ingest") as records:
+        land_weather_days(records, landing_root, whole)
+        rejected = {r["reason"]: r["rows"] for r in weather_rejects(payloads).collect()}
+        return {"records": records.count(), "rejected": rejected}
 
 
 def read_landed_weather(spark: SparkSession, landing_root: str) -> DataFrame:

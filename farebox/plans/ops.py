@@ -8,6 +8,7 @@ from farebox.operators import quality, reports
 from farebox.operators.cleaning import reject_counts
 from farebox.operators.rollups import ops_hourly_rollup as _ops_hourly
 from farebox.plans import tables as t
+from farebox.sources.jdbc import append_trips
 
 
 def clean_ops_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +45,8 @@ def ops_reinserted_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     return reject_counts(t.archive(spark, root), t.ops(spark, root))
+
+
+def append_ops_trips(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Append the trips to the operational database at ``url``; without one, only return what would be appended."""
+    return append_trips(t.ops(spark, root), url)

@@ -48,10 +48,24 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     return value
 
 
+_made: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder path under the shared checkpoint folder."""
-    base = shared_dir(spark).rstrip("/")
-    return f"{base}/farebox/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark).rstrip('/')}/farebox/{name}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Delete scratch folders that this process made and nothing reads any more."""
+    for path in paths:
+        if path not in _made:
+            raise ValueError(f"{path} is not a scratch folder of this process")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.remove(path)
 
 
 def cluster_conf(shuffle_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:

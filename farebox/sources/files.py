@@ -7,13 +7,19 @@ are replaced whole (static).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.columns import to_micros
 from farebox.schemas import ARCHIVE_REQUIRED, OPS_SCHEMA
+from farebox.session import discard, scratch_path
 
 _FAMILIES = {
     "timestamp": (T.TimestampNTZType, T.TimestampType),
@@ -67,9 +73,9 @@ def day_partition_columns(date_col: str) -> dict:
             "day": F.date_format(d, "dd")}
 
 
-def land_parquet_days(df: DataFrame, path: str, date_col: str, fmt: str = "parquet") -> None:
+def land_parquet_days(df: DataFrame, path: str, date_col: str, fmt: str = "parquet", whole: bool = False) -> None:
     """Write rows under ``year=YYYY/month=MM/day=DD`` of ``date_col``,
-    replacing only the days present in ``df``.  Empty input writes nothing.
+    replacing only the days present in ``df``, or with ``whole`` all landed days.
 
     Rows are rebalanced by their day partition first: adaptive execution
     splits a very busy day over several tasks and merges quiet days, so files
@@ -79,14 +85,14 @@ def land_parquet_days(df: DataFrame, path: str, date_col: str, fmt: str = "parqu
     if date_col.startswith("_"):
         out = out.drop(date_col)
     out = out.hint("rebalance", "year", "month", "day")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("year", "month", "day").format(fmt).save(path))
 
 
-def land_json_days(df: DataFrame, path: str, date_col: str) -> None:
+def land_json_days(df: DataFrame, path: str, date_col: str, whole: bool = False) -> None:
     """Write records as JSON lines under ``year=/month=/day=`` of
-    ``date_col``, replacing only the days present."""
-    land_parquet_days(df, path, date_col, fmt="json")
+    ``date_col``, replacing only the days present, or with ``whole`` all."""
+    land_parquet_days(df, path, date_col, fmt="json", whole=whole)
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
@@ -105,16 +111,23 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_mart(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace a whole mart, partitioned by one column.  Rows are rebalanced
-    by the partition column, so each partition gets few, well-sized files."""
-    (df.hint("rebalance", partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path))
+#: Tasks that share the folders of a mart, if there are as many cores.
+MART_WRITERS = 64
+
+
+def write_mart(df: DataFrame, path: str, partition_by: str, whole: bool = True) -> None:
+    """Replace a mart, partitioned by one column, whole or only where ``df`` has rows.
+
+    A mart has a few rows for each date, so what takes time is making its
+    folders; several tasks share them, and each folder gets one file.
+    """
+    tasks = min(MART_WRITERS, df.sparkSession.sparkContext.defaultParallelism)
+    (df.repartition(tasks, partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(partition_by).parquet(path))
 
 
 def published(df: DataFrame, name: str, partition_by: str) -> DataFrame:
     """``df`` as the mart ``name`` holds it once written, in a new folder under the shared checkpoint folder."""
-    from farebox.session import scratch_path
     path = scratch_path(df.sparkSession, name)
     write_mart(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -147,7 +160,55 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return a reader of it.  This cuts the lineage like a checkpoint, but the
     plan runs only once (an RDD checkpoint of an unpersisted plan runs it
     twice), and the copy survives the loss of any executor."""
-    from farebox.session import scratch_path
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as :func:`materialize` stores it, deleted at the end of the ``with`` block."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        discard(df.sparkSession, path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files in a folder,
+    and its partition columns.  Spark lists them; no file is opened."""
+    found = spark.read.format("binaryFile").load(path)
+    return found.select(*[c for c in found.columns if c != "content"])
+
+
+def scan_mixed_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files whose columns and types differ, as one table of ``schema``.
+
+    Files are read together as long as their schemas fit; where they do not,
+    they are read in halves, in order of their names, so files of one form stay
+    together.  Column names match whatever their case.  A column that a file
+    lacks is null in its rows; a value that does not fit the type fails the job.
+    """
+    wanted = {f.name.lower(): f for f in schema.fields}
+
+    def read(paths: list[str]) -> list[DataFrame]:
+        try:
+            table = spark.read.option("mergeSchema", "true").parquet(*paths)
+        except (PySparkException, Py4JJavaError) as e:
+            if len(paths) == 1 or "MERGE_SCHEMA" not in str(e):
+                raise
+            half = len(paths) // 2
+            return read(paths[:half]) + read(paths[half:])
+        return [table]
+
+    def shaped(table: DataFrame) -> DataFrame:
+        held = {c.lower(): c for c in table.columns}
+        return table.select(*[(F.col(held[key]) if key in held else F.lit(None)).cast(f.dataType).alias(f.name)
+                              for key, f in wanted.items()])
+
+    # one name for each file of the archive, which comes in monthly files
+    names = sorted(r["path"] for r in list_files(spark, path).select("path").collect())
+    parts = [shaped(table) for table in read(names)] if names else []
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)

@@ -5,8 +5,8 @@ Each ``start_*`` function takes a streaming ``DataFrame`` (any source: files,
 Kafka, a table), an output path and a checkpoint path, and returns the
 started ``StreamingQuery``.  Lateness never drops a row: there is no
 watermark, and state is bounded by the number of output keys (dates, hours,
-cities, zone windows), not by the number of trips, except for the archive
-deduplication, which must remember every distinct row it has seen.
+cities, zone windows), not by the number of trips.  The archive stream keeps a
+hash of every distinct row in a table of its own.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.columns import MICROS_PER_UNIT, decimal_parts, duration_seconds, exact_ratio, units_of
-from farebox.operators.cleaning import ARCHIVE, OPS, clean_archive_trips, clean_ops_trips
+from farebox.operators.cleaning import OPS, clean_ops_trips
 from farebox.operators.quality import late_ops_trips
 from farebox.operators.weather import flatten_weather, latest_per_date_city
+from farebox.plans.incremental import update_hourly_mart
 from farebox.schemas import OPS_NAMES, WEATHER_NAMES
 from farebox.sources.files import day_partition_columns
 from farebox.streaming.sinks import upsert_partitions
@@ -73,18 +74,17 @@ def start_ops_daily_rollup(trips: DataFrame, output: str, checkpoint: str,
 
 def start_hourly_mart(archive: DataFrame, output: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Build the hourly archive mart from arriving archive files.  A row
-    identical to one seen before in the stream counts once, however late."""
-    clean = clean_archive_trips(archive)
-    state = clean.groupBy("pickup_date", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("n"), *_parts("fare", ARCHIVE.fare), *_parts("rev", "total_amount"))
+    """Build the hourly archive mart from arriving archive files.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select("pickup_date", "pickup_hour", F.col("n").alias("total_trips"),
-                            _mean("fare").alias("avg_fare"),
-                            _sum("rev").alias("total_revenue"))
-        upsert_partitions(rows, output, ["pickup_date", "pickup_hour"], "pickup_date")
-    return _start(state, write, checkpoint, available_now, "hourly_mart")
+    A row identical to one seen before in the stream counts once, however late.
+    Hashes of the rows seen are kept beside the checkpoint, by pickup date, and
+    a batch reads those of its own dates only.
+    """
+    state = f"{checkpoint.rstrip('/')}/archive"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update_hourly_mart(batch.sparkSession, batch, state, output, str(batch_id))
+    return _start(archive, write, checkpoint, available_now, "hourly_mart")
 
 
 def start_weather_latest(payloads: DataFrame, output: str, checkpoint: str,

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.sources.files import materialize, read_stored
+from farebox.sources.files import read_stored, stored
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -24,20 +24,15 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_co
     are read from the same table.  Replaying the same batch leaves the table unchanged.
     """
     spark = batch.sparkSession
-    batch = materialize(batch, "upsert_input")  # computed once, though it is read several times
-    stored = read_stored(spark, path)
-    rows = batch
-    if stored is not None:
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        known = F.col(partition_col).isin([v for v in touched if v is not None])
-        old = stored.select(*batch.columns).where(
-            known | F.col(partition_col).isNull() if None in touched else known)
-        keep = old.join(batch.select(*keys), _null_safe(old, batch.select(*keys), keys), "left_anti")
-        rows = keep.unionByName(batch)
-    rows = materialize(rows, "upsert_batch")
-    (rows.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-
-
-def read_table(spark, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(c) for c in columns])
+    with stored(batch, "upsert_input") as batch:  # computed once, though it is read several times
+        held, rows = read_stored(spark, path), batch
+        if held is not None:
+            touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+            known = F.col(partition_col).isin([v for v in touched if v is not None])
+            old = held.select(*batch.columns).where(
+                known | F.col(partition_col).isNull() if None in touched else known)
+            keep = old.join(batch.select(*keys), _null_safe(old, batch.select(*keys), keys), "left_anti")
+            rows = keep.unionByName(batch)
+        with stored(rows, "upsert_batch") as rows:
+            (rows.hint("rebalance", partition_col).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))

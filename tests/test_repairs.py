@@ -53,3 +53,19 @@ def test_upsert_moves_a_trip_to_another_day(spark, tmp_path):
         assert sum(r.merged_rows for r in report) == added
         landed = {(r.trip_id, r.day) for r in scan_day_partitions(spark, root).collect()}
         assert landed == {(2, 1), (1, 3), (3, 3), (4, 3)}
+
+
+def test_large_tips_and_fees_stay_in_their_sums(spark):
+    from farebox.operators import reports
+    day = dt.date(2025, 7, 1)
+    trips = spark.createDataFrame([(1, 2e12, 4e12, 2e12, day), (1, 1.0, 1.0, 0.5, day), (2, float("nan"), 5.0, 0.0, day)],
+                                  "payment_type bigint, tip_amount double, fare_amount double, cbd_congestion_fee double, pickup_date date")
+    found = {r.payment_type: r for r in reports.tip_rate_by_payment(trips).collect()}
+    assert (found[1].tip_pct, found[1].tipped_trips, found[2].tipped_trips) == (50.0, 2, 0)
+    assert reports.cbd_congestion_daily(trips).first().fee_revenue == 2000000000000.5
+
+
+def test_values_side_by_side_are_not_one_json_value(spark):
+    texts = ['{"a":1}', ' {"a":{"b":[1,2]}} ', '{"a":1},"b":2', '{"a":1} {"b":2}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1', "", None]
+    found = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string").orderBy("i")
+    assert [r[0] for r in found.select(whole_json("x").isNotNull()).collect()] == [True, True] + [False] * 7
