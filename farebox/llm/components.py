@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import materialized
+from farebox.llm.storage import materialized, scratch
 
 
 def _contracted(edges: DataFrame, around: DataFrame) -> DataFrame:
@@ -24,16 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     flipped = lambda e: e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges, seen = materialized(edges, "edges"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("a", "b"), 20))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b")).distinct()
-        seen = state
-        large = (_contracted(edges, flipped(edges)).where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b").distinct())
-        small = _contracted(large, large)
-        small = (small.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(small.select("a", F.col("low").alias("b"))))
-        edges = materialized(small.where("a > b").distinct(), "edges")
+    with scratch() as kept:
+        edges, seen = materialized(edges, "edges"), None
+        while True:
+            state = edges.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("a", "b"), 20))).first()
+            if state == seen or not state[0]:
+                return kept(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                    edges.select("b", "b")).distinct(), "components")
+            seen = state
+            large = (_contracted(edges, flipped(edges)).where("b > a")
+                     .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b").distinct())
+            small = _contracted(large, large)
+            small = (small.select(F.col("b").alias("a"), F.col("low").alias("b"))
+                     .union(small.select("a", F.col("low").alias("b"))))
+            edges = materialized(small.where("a > b").distinct(), "edges")

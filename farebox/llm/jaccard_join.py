@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
 from farebox.llm.shingles import mixed, shingle_sets
-from farebox.llm.storage import materialized, small_batches
+from farebox.llm.storage import materialized, scratch, small_batches
 
 WORDS = 5
 PERCENT = 80
-#: Members of a signature that are compared with all others in one round.
-PIVOTS = 4096
+#: Different members that the sets of a group of signatures are compared with first.
+FIRST_PIVOTS = 8
+#: Members of a signature that are compared with all others in the next round, and how much more in each later one.
+PIVOTS, MORE = 16, 16
 #: Sets that share a signature which is taken last when they are looked at again.
 COMMON = 4
 #: Bits of the filters that spare reading sets without a candidate.
@@ -124,7 +126,7 @@ def text_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 def _members(docs: DataFrame, words: int, percent: int, wanted: BitFilter | None = None,
              common: BitFilter | None = None) -> DataFrame:
-    """``signature``, ``set_id``, the smallest such id and the number of rows, where sets share a signature."""
+    """``signature``, ``set_id``, one such id as ``pivot`` and the number of rows, where sets share a signature."""
     filters = docs.sparkSession.sparkContext.broadcast((wanted, common))
 
     def rows(batches):
@@ -138,10 +140,13 @@ def _members(docs: DataFrame, words: int, percent: int, wanted: BitFilter | None
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["signature", "set_id"])
 
     group = Window.partitionBy("signature")
+    # sets that share many signatures get a few different pivots, the same in many signatures
+    order = F.xxhash64("set_id", F.pmod("signature", F.lit(FIRST_PIVOTS)))
     return (small_batches(docs.select("text")).mapInArrow(rows, "signature bigint, set_id bigint")
+            .withColumn("pivot", F.min(F.struct(order.alias("order"), "set_id")).over(group)["set_id"])
             .withColumn("low", F.min("set_id").over(group)).withColumn("high", F.max("set_id").over(group))
             .withColumn("many", F.count("*").over(group))
-            .where("low < high").select("signature", "set_id", "low", "many").distinct())
+            .where("low < high").select("signature", "set_id", "pivot", "many").distinct())
 
 
 def _sketch(elements: np.ndarray) -> np.ndarray:
@@ -185,29 +190,33 @@ def _may_be_similar(percent: int) -> Column:
 
 def _links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar, compared element by element."""
-    ids = pairs.select("a").union(pairs.select("b"))
-    elements = materialized(_read_sets(docs, ids, words, "elements", lambda e: e), "elements")
-    shared = F.size(F.array_intersect("elements_a", "elements_b"))
-    return materialized(
-        pairs.join(_sided(elements, "a"), "a").join(_sided(elements, "b"), "b")
-        .where(shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"), "links")
+    with scratch() as kept:
+        ids = pairs.select("a").union(pairs.select("b"))
+        elements = materialized(_read_sets(docs, ids, words, "elements", lambda e: e), "elements")
+        shared = F.size(F.array_intersect("elements_a", "elements_b"))
+        return kept(pairs.join(_sided(elements, "a"), "a").join(_sided(elements, "b"), "b")
+                    .where(shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"), "links")
 
 
 def set_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``node`` and ``component`` for each set that is similar to another one.
 
-    Members of a signature are first compared with one of them, which joins
+    Members of a signature are first compared with one of them.  As that is not
+    the same one in all signatures, each set meets several others, which joins
     most copies.  Then members of different components are compared, rarer
-    components first and a fixed number of members in each round, until the
-    members left of every signature are in one component.  Sketches spare most
-    comparisons.  No link between components is missed.
+    components first: a few members with all others in the first round, more in
+    each later one, until the members left of every signature are in one
+    component.  Sketches spare most comparisons.  No link between components is
+    missed.
     """
     group = Window.partitionBy("signature")
-    members = materialized(_members(docs, words, percent), "members")
-    members = materialized(_members(docs, words, percent, BitFilter(members.select("set_id")),
-                                    BitFilter(members.where(F.col("many") >= COMMON).select("signature"))), "members")
+    with scratch() as kept:
+        sharing = materialized(_members(docs, words, percent), "members")
+        members = kept(_members(docs, words, percent, BitFilter(sharing.select("set_id")),
+                                BitFilter(sharing.where(F.col("many") >= COMMON).select("signature"))), "members")
     sketches = materialized(_read_sets(docs, members.select("set_id"), words, "sketch", _sketch), "sketches")
-    pairs = (members.where("set_id > low").select(F.col("low").alias("a"), F.col("set_id").alias("b")).distinct()
+    pairs = (members.where("set_id != pivot")
+             .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
              .join(_sided(sketches, "a"), "a").join(_sided(sketches, "b"), "b")
              .where(_may_be_similar(percent)).select("a", "b"))
     links = _links(docs, materialized(pairs, "pairs"), words, percent)
@@ -226,22 +235,23 @@ def set_components(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
               .withColumn("rank", F.row_number().over(group.orderBy("many", "component", "set_id")))
               .select("signature", "set_id", "rank"))
     ranked = materialized(ranked.join(sketches, "set_id"), "ranked")
-    done = 0
+    done, pivots = 0, PIVOTS
     while True:
         left = materialized(mixed_only(with_component(ranked.where(F.col("rank") > done))), "open")
         if left.isEmpty():
             return joined
         sides = [left.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in left.columns if c != "signature"])
                  for side in "ab"]
-        pairs = (sides[0].where(F.col("rank_a") <= done + PIVOTS).join(sides[1], "signature")
+        pairs = (sides[0].where(F.col("rank_a") <= done + pivots).join(sides[1], "signature")
                  .where((F.col("rank_b") > F.col("rank_a")) & (F.col("component_a") != F.col("component_b"))
                         & _may_be_similar(percent))
                  .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")))
         pairs = materialized(pairs.distinct(), "pairs")
-        if not pairs.isEmpty():
-            links = links.union(_links(docs, pairs, words, percent))
+        found = None if pairs.isEmpty() else _links(docs, pairs, words, percent)
+        if found is not None and not found.isEmpty():
+            links = links.union(found)
             joined = connected_components(links)
-        done += PIVOTS
+        done, pivots = done + pivots, pivots * MORE
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -252,13 +262,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     smallest ``doc_id`` that links lead to.  A text with fewer words is one
     shingle.  A null or blank text has none and is linked with nothing.
     """
-    sets = materialized(text_sets(docs, words), "sets")
-    firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    joined = set_components(docs, words, percent)
-    linked = joined.join(firsts, F.col("node") == F.col("set_id")).select("set_id", "component", "first_id")
-    lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest"))
-    linked = linked.join(lowest, "component").select(F.col("set_id").alias("node"), "lowest")
-    classes = (firsts.join(linked, F.col("set_id") == F.col("node"), "left")
-               .select(F.col("set_id").alias("class"), F.coalesce("lowest", "first_id").alias("component_id")))
-    return (sets.join(classes, (F.col("set_id") == F.col("class")) & (F.col("n_shingles") > 0), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    with scratch() as kept:
+        sets = materialized(text_sets(docs, words), "sets")
+        firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+        joined = set_components(docs, words, percent)
+        linked = joined.join(firsts, F.col("node") == F.col("set_id")).select("set_id", "component", "first_id")
+        lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest"))
+        linked = linked.join(lowest, "component").select(F.col("set_id").alias("node"), "lowest")
+        classes = (firsts.join(linked, F.col("set_id") == F.col("node"), "left")
+                   .select(F.col("set_id").alias("class"), F.coalesce("lowest", "first_id").alias("component_id")))
+        return kept(sets.join(classes, (F.col("set_id") == F.col("class")) & (F.col("n_shingles") > 0), "left")
+                    .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "groups")

@@ -75,13 +75,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The chance that each document is of low quality and that it is toxic.
 
     The fifth of the documents that ``held_out`` marks is not learned from.
+    Without labels every chance is one half, which makes no document toxic.
     """
     docs = table(spark, root, "documents")
     learned = sampling.for_learning(F.col("doc_id"))
     chain = toxicity.train(docs, toxicity_labels(spark, root).where(learned), CATEGORIES)
     judged = toxicity.judge_toxicity(docs.select("doc_id", "text", (~learned).alias("held_out")), chain,
                                      ["doc_id", "held_out"])
-    return judged.withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return judged.withColumn("toxic", F.col("p_toxic") > 0.5)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
