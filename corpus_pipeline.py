@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from farebox.llm import bpe, jaccard_join, language, mixture, toxicity
 from farebox.llm.queries import CATEGORIES, table, toxicity_labels
-from farebox.llm.storage import materialized
+from farebox.llm.storage import materialized, scratch
 
 #: A text that resembles no language more than this is not in any of them.
 LEAST_LANGUAGE_SCORE = 0.35
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without text, without letters, or in no language that ``lang`` names."""
-    judged = language.identify(docs, language.train(docs))
+    """Drops documents without text, without letters, or in no language that ``lang`` names.
+
+    If ``lang`` names none, all with letters stay.
+    """
+    net = language.train(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    judged = language.identify(docs, net)
     return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(
         *docs.columns)
 
@@ -33,20 +39,25 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the row with the smallest id of each group of near-duplicates.
 
-    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    Ids may be missing or repeated, so rows are named by id and text together,
+    missing ids last.  Of rows that are alike in both, one stays.
     """
-    numbered = materialized(docs.withColumn("row number", F.monotonically_increasing_id()), "numbered")
-    groups = jaccard_join.near_duplicates(numbered.select(F.col("row number").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row number"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row number")
-    first = materialized(groups.join(numbered.select("row number", "doc_id"), "row number").groupBy("component_id")
-                         .agg(F.min(order).alias("first")).select("first.row number"), "first-of-groups")
-    return numbered.join(first, "row number", "left_semi").select(*docs.columns)
+    columns = [F.col(c) for c in docs.columns]
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    with scratch() as kept:
+        groups = jaccard_join.near_duplicates(docs.select(name.alias("doc_id"), "text"))
+        first = kept(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count("*").alias("rows"))
+                     .select(F.struct("doc_id", "rows").alias("first of group")), "first-of-groups")
+    chosen = docs.join(first, F.col("first of group.doc_id") == name)
+    once = F.col("first of group.rows") == 1
+    repeated = chosen.where(~once).groupBy("first of group").agg(F.min(F.struct(*columns)).alias("row"))
+    return chosen.where(once).select(*columns).union(repeated.select("row.*"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each source as often as its weight asks for."""
-    plan = materialized(mixture.plan_mix(materialized(mixture.sized(docs), "mix-sizes")), "mix-plan")
+    with scratch() as kept:
+        plan = kept(mixture.plan_mix(materialized(mixture.sized(docs), "mix-sizes")), "mix-plan")
     return mixture.mix_documents(docs, plan)
 
 
