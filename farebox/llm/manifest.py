@@ -172,6 +172,7 @@ def with_proofs(leaves: DataFrame, group: str, order: str, leaf: str = "leaf") -
     kept = [c for c in leaves.columns if c not in ("subroot", "root", "path")]
     named = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     nodes = leaves.select(named.alias("part"), F.col(leaf).alias("hash"), F.struct(*kept).alias("item"))
+    nodes = materialized(nodes, "digests")  # ranking reads its rows twice, which are not to be made twice
     lower = _tree(materialized(_ranked(nodes, [F.col("item")[order], "hash"]), "leaves"))
     groups = lower[-1].select(F.lit("").alias("part"), "hash", F.struct(F.col("part").alias("named")).alias("item"))
     upper = _tree(materialized(_ranked(groups, ["item"]), "subroots"))
