@@ -2,7 +2,10 @@
 
     refresh         rebuild the three marts from the raw layer
     register        register the marts as catalog tables (and print the standing reports)
-    land-day        land one pickup day of operational trips
+    rebuild         land what the sources held at one instant, rebuild all marts and register them
+    land-day        land one pickup day of operational trips, from files or from the trip database
+    append-trips    append a batch of trips to the trip database, all of them or none
+    compact         merge the small files of landed trip days
     backfill        land every pickup day of operational trips
     ingest-weather  flatten weather payloads and land the latest record per date and city
 """
@@ -27,8 +30,9 @@ def _session(app: str, master: str | None) -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> None:
-    from farebox.plans import landing, refresh
-    from farebox.sources.files import scan_parquet
+    from farebox.plans import landing, maintain, rebuild, refresh
+    from farebox.sources.files import scan_archive, scan_parquet
+    from farebox.sources.jdbc import append_trips
 
     p = argparse.ArgumentParser(prog="farebox")
     p.add_argument("--master", help="Spark master, when not launched by spark-submit")
@@ -45,9 +49,24 @@ def main(argv: list[str] | None = None) -> None:
     g.add_argument("--database")
     g.add_argument("--reports", action="store_true", help="also print the standing reports over the marts")
     d = sub.add_parser("land-day")
-    d.add_argument("--ops", required=True)
+    source = d.add_mutually_exclusive_group(required=True)
+    source.add_argument("--ops", help="the folder of operational trips")
+    source.add_argument("--url", help="the JDBC address of the trip database")
+    d.add_argument("--table", default="taxi_trips", help="the table of the trip database")
     d.add_argument("--landing-root", required=True)
-    d.add_argument("--day", required=True, type=dt.date.fromisoformat)
+    d.add_argument("--day", type=dt.date.fromisoformat, default=dt.datetime.now(dt.timezone.utc).date(),
+                   help="the pickup day, by default today (UTC)")
+    n = sub.add_parser("append-trips")
+    n.add_argument("--trips", required=True)
+    n.add_argument("--url", help="the JDBC address of the trip database; without it nothing is appended")
+    n.add_argument("--table", default="taxi_trips")
+    c = sub.add_parser("compact")
+    c.add_argument("--landing-root", required=True)
+    c.add_argument("--journal-root", required=True, help="a folder of its own, from which a stopped run is completed")
+    f = sub.add_parser("rebuild")
+    for name in ("archive", "ops", "payloads", "raw-root", "mart-root", "database"):
+        f.add_argument(f"--{name}", required=True)
+    f.add_argument("--instant", type=dt.datetime.fromisoformat, help="UTC time of the run, by default now")
     b = sub.add_parser("backfill")
     b.add_argument("--ops", required=True)
     b.add_argument("--landing-root", required=True)
@@ -69,7 +88,19 @@ def main(argv: list[str] | None = None) -> None:
                 print(name)
                 df.show(truncate=False)
     elif a.job == "land-day":
-        landing.land_ops_day(scan_parquet(spark, a.ops), a.landing_root, a.day)
+        if a.url:
+            landing.land_day_from_database(spark, a.url, a.table, a.day, a.landing_root)
+        else:
+            landing.land_ops_day(scan_parquet(spark, a.ops), a.landing_root, a.day)
+    elif a.job == "append-trips":
+        print(json.dumps({"trips": append_trips(scan_parquet(spark, a.trips), a.url, a.table).count(), "appended": bool(a.url)}))
+    elif a.job == "compact":
+        report = maintain.compact_landed_days(spark, a.landing_root, a.journal_root)
+        report.where("files_before > files_after").orderBy("pickup_date").show(1000, truncate=False)
+    elif a.job == "rebuild":
+        instant = a.instant or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rebuild.rebuild_from_sources(spark, scan_archive(spark, a.archive), scan_parquet(spark, a.ops), scan_parquet(spark, a.payloads),
+                                     a.raw_root, a.mart_root, a.database, instant)
     elif a.job == "backfill":
         landing.backfill_ops_days(scan_parquet(spark, a.ops), a.landing_root)
     elif a.job == "ingest-weather":

@@ -55,7 +55,7 @@ def day_slices(day: dt.date, slices: int, column: str = "pickup_datetime",
             cuts.append(minute)
         passed += trips.get(minute, 0)
     times = [start + dt.timedelta(minutes=m) for m in [*cuts, 1440]]
-    return [f'"{column}" >= TIMESTAMP \'{a:%Y-%m-%d %H:%M:%S}\' AND "{column}" < TIMESTAMP \'{b:%Y-%m-%d %H:%M:%S}\''
+    return [f'"{column}" >= TIMESTAMP \'{a:%Y-%m-%d %H:%M:%S.%f}\' AND "{column}" < TIMESTAMP \'{b:%Y-%m-%d %H:%M:%S.%f}\''
             for a, b in zip(times, times[1:])]
 
 
