@@ -13,7 +13,7 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,6 +126,21 @@ def write_mart(df: DataFrame, path: str, partition_by: str, whole: bool = True)
      .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(partition_by).parquet(path))
 
 
+def replace_folders(df: DataFrame, path: str, partition_by: str, replaced: Column) -> None:
+    """Replace the folders of a mart for which ``replaced`` holds by the rows of ``df``.
+
+    A folder that ``df`` has no rows for ends up empty.  Others stay as they are.
+    """
+    def folders(table: DataFrame) -> set:
+        return {r[0] for r in table.select(partition_by).distinct().collect()}
+
+    mart = read_stored(df.sparkSession, path)
+    gone = set() if mart is None else folders(mart.where(replaced)) - folders(df)
+    write_mart(df, path, partition_by, whole=False)
+    for value in gone:
+        df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_by}={value}")
+
+
 def published(df: DataFrame, name: str, partition_by: str) -> DataFrame:
     """``df`` as the mart ``name`` holds it once written, in a new folder under the shared checkpoint folder."""
     path = scratch_path(df.sparkSession, name)
