@@ -98,3 +98,27 @@ def zone_hourly_balance(clean: DataFrame) -> DataFrame:
     return (events.groupBy("location_id", "event_date", "event_hour")
             .agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals"))
             .withColumn("net_arrivals", F.col("arrivals") - F.col("departures")))
+
+
+def zone_taxi_stock(clean: DataFrame) -> DataFrame:
+    """Free taxis each zone must hold at the start of a date to serve all its pickups, and when the last of them leaves.
+
+    A taxi can leave in the second it arrives.  ``needed_at`` is null where the
+    arrivals always suffice.  Trips are summed by second first, so ordering a
+    zone's date never takes more rows than a day has seconds.
+    """
+    def event(zone: str, at: str, taken: int) -> Column:
+        return F.struct(F.col(zone).alias("location_id"), F.unix_timestamp(at).alias("second"), F.lit(taken).alias("taken"))
+
+    moves = clean.select(F.explode(F.array(event("pickup_location_id", "tpep_pickup_datetime", 1),
+                                           event("dropoff_location_id", "tpep_dropoff_datetime", -1))).alias("e"))
+    seconds = (moves.groupBy("e.location_id", "e.second").agg(F.sum("e.taken").alias("taken"))
+               .withColumn("day", _day_of(F.col("second"))))
+    short = F.sum("taken").over(Window.partitionBy("location_id", "day").orderBy("second"))
+    worst = (seconds.withColumn("short", short).groupBy("location_id", "day")
+             .agg(F.max(F.struct("short", (-F.col("second")).alias("earliest"))).alias("worst")))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return worst.select(
+        "location_id", F.date_from_unix_date("day").alias("event_date"),
+        F.greatest("worst.short", F.lit(0)).cast("long").alias("taxis_needed"),
+        F.when(F.col("worst.short") > 0, start + F.make_dt_interval(secs=-F.col("worst.earliest"))).alias("needed_at"))

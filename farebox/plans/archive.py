@@ -30,6 +30,10 @@ def land_archive_files(spark: SparkSession, source: str, table: str) -> DataFram
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def archive_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile(t.archive(spark, root))
+
+
 def dedupe_archive_trips(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_rows(t.archive(spark, root))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import demand
+from farebox.operators import demand, pooling
 from farebox.operators.weather import home_weather_by_date
 from farebox.plans import tables as t
 from farebox.plans.oracle_sql import CLEAN_ARCHIVE_CTE, CLEAN_OPS_CTE
@@ -30,6 +30,14 @@ def zone_hourly_balance(spark: SparkSession, root: str) -> DataFrame:
     return demand.zone_hourly_balance(t.clean_archive(spark, root))
 
 
+def zone_taxi_stock(spark: SparkSession, root: str) -> DataFrame:
+    return demand.zone_taxi_stock(t.clean_archive(spark, root))
+
+
+def pooled_rides(spark: SparkSession, root: str) -> DataFrame:
+    return pooling.pooled_rides(t.clean_archive(spark, root))
+
+
 BOROUGH_DAILY_SQL = f"""
 WITH {CLEAN_ARCHIVE_CTE}, z AS (SELECT location_id, min(borough) AS borough FROM taxi_zones GROUP BY 1)
 SELECT pickup_date, borough, count(*) AS total_trips,
@@ -53,3 +61,15 @@ SELECT location_id, CAST(moment AS DATE) AS event_date, CAST(hour(moment) AS INT
        CAST(sum(leaves) AS BIGINT) AS departures, CAST(sum(1 - leaves) AS BIGINT) AS arrivals,
        CAST(sum(1 - 2 * leaves) AS BIGINT) AS net_arrivals
 FROM e GROUP BY 1, 2, 3"""
+
+
+ZONE_TAXI_STOCK_SQL = f"""
+WITH {CLEAN_ARCHIVE_CTE}, e AS (
+  SELECT pickup_location_id AS location_id, date_trunc('second', tpep_pickup_datetime) AS moment, 1 AS taken FROM clean
+  UNION ALL SELECT dropoff_location_id, date_trunc('second', tpep_dropoff_datetime), -1 FROM clean),
+s AS (SELECT location_id, CAST(moment AS DATE) AS event_date, moment,
+             sum(taken) OVER (PARTITION BY location_id, CAST(moment AS DATE) ORDER BY moment) AS short FROM e),
+m AS (SELECT location_id, event_date, max(short) AS most FROM s GROUP BY 1, 2)
+SELECT location_id, event_date, CAST(greatest(most, 0) AS BIGINT) AS taxis_needed,
+       min(moment) FILTER (WHERE most > 0 AND short = most) AS needed_at
+FROM s JOIN m USING (location_id, event_date) GROUP BY 1, 2, most"""

@@ -8,6 +8,8 @@ integer arithmetic for the divisions, as the Spark code does.
 
 from __future__ import annotations
 
+from farebox.schemas import ARCHIVE_COLUMNS
+
 
 def _dec(x: str) -> str:
     return f"CAST({x} AS DECIMAL(18,6))"
@@ -575,3 +577,37 @@ SELECT pickup_date, CAST(count(*) FILTER (WHERE charged) AS BIGINT) AS airport_t
        coalesce(CAST(round(sum({_dec('airport_fee')}) FILTER (WHERE charged), 2) AS DOUBLE), 0.0) AS fee_revenue,
        {d_ratio('100 * count(*) FILTER (WHERE charged)', 'count(*)')} AS airport_pct
 FROM c GROUP BY 1"""
+
+
+def _profile(column: str, kind: str) -> str:
+    """The profile of one column; NaN is one value whatever its bits, and so are 0 and -0."""
+    number = kind not in ("STRING", "TIMESTAMP_NTZ")
+    nan = f"coalesce(lower(CAST({column} AS VARCHAR)) LIKE '%nan%', false)" if kind == "DOUBLE" else "false"
+    value = f"CASE WHEN {nan} THEN 'NaN' WHEN {column} = 0 THEN '0' ELSE CAST({column} AS VARCHAR) END" if number else column
+    least, most = (f"CAST({f}({column}) FILTER (WHERE NOT {nan}) AS DOUBLE)" if number else "CAST(NULL AS DOUBLE)"
+                   for f in ("min", "max"))
+    return f"""
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month,
+       '{column}' AS column_name, count(*) AS rows, count(*) - count({column}) AS null_rows,
+       count(*) FILTER (WHERE {nan}) AS nan_rows, count(DISTINCT {value}) AS distinct_values,
+       {least} AS min_value, {most} AS max_value
+FROM archive_trips GROUP BY 1, 2"""
+
+
+ARCHIVE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _profile(name, {"double": "DOUBLE", "string": "STRING", "timestamp_ntz": "TIMESTAMP_NTZ"}.get(kind.typeName(), "INTEGER"))
+    for name, kind in ARCHIVE_COLUMNS)
+
+UNIFIED_TRIPS_SQL = _with(CLEAN_ARCHIVE_CTE, *_MART_BASE) + """
+, z AS (SELECT location_id, min(borough) AS borough, min(zone_name) AS zone FROM taxi_zones GROUP BY 1),
+u AS (
+  SELECT 'archive' AS source, CAST(NULL AS BIGINT) AS trip_id, tpep_pickup_datetime AS pickup_datetime,
+         tpep_dropoff_datetime AS dropoff_datetime, passenger_count, trip_distance, fare_amount, tip_amount, total_amount,
+         payment_type, pickup_location_id, dropoff_location_id, pickup_date, trip_duration_mins FROM clean
+  UNION ALL
+  SELECT 'ops', trip_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, tip_amount,
+         total_amount, payment_type, pickup_location_id, dropoff_location_id, pickup_date, trip_duration_mins FROM clean_ops)
+SELECT u.*, p.borough AS pickup_borough, p.zone AS pickup_zone, d.borough AS dropoff_borough, d.zone AS dropoff_zone,
+       h.temperature_f, h.weather_condition
+FROM u LEFT JOIN z p ON p.location_id = pickup_location_id LEFT JOIN z d ON d.location_id = dropoff_location_id
+LEFT JOIN home h ON h.pickup_date = u.pickup_date"""

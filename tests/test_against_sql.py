@@ -2,7 +2,7 @@
 
 import pytest
 
-from farebox.plans import analytics, archive, demand, landing, ops, refresh, weather
+from farebox.plans import analytics, archive, demand, landing, ops, refresh, unified, weather
 from farebox.plans import oracle_sql as q
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
@@ -53,6 +53,9 @@ CASES = [
     ("borough_daily_rollup", demand.borough_daily_rollup, demand.BOROUGH_DAILY_SQL, None, False),
     ("tip_rate_by_hour", demand.tip_rate_by_hour, demand.TIP_RATE_BY_HOUR_SQL, None, False),
     ("zone_hourly_balance", demand.zone_hourly_balance, demand.ZONE_HOURLY_BALANCE_SQL, None, False),
+    ("zone_taxi_stock", demand.zone_taxi_stock, demand.ZONE_TAXI_STOCK_SQL, None, False),
+    ("archive_column_profile", archive.archive_column_profile, q.ARCHIVE_COLUMN_PROFILE_SQL, None, False),
+    ("unified_trips", unified.unified_trips, q.UNIFIED_TRIPS_SQL, None, False),
     ("flatten_weather", weather.flatten_weather, q.FLATTEN_WEATHER_SQL, None, False),
     ("weather_rejects", weather.weather_rejects, q.WEATHER_REJECTS_SQL, None, False),
     ("city_name_variants", weather.city_name_variants, q.CITY_VARIANTS_SQL, None, False),
