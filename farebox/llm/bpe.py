@@ -49,8 +49,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def _automaton(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[bytes, int]]:
-    """Aho-Corasick over the tokens: moves, failure links, the longest token that ends in a state, and states."""
+def _automaton(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, dict[bytes, int]]:
+    """Aho-Corasick over the tokens: moves, each state's row of them, failure links, the longest token that ends in a state, and states.
+
+    A state that no longer token goes on from moves as its failure link does, so it has no row of its own.
+    """
     states = {b"": 0}
     for token in tokens:
         for n in range(1, len(token) + 1):
@@ -64,15 +67,19 @@ def _automaton(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nda
     last = np.full(len(states), -1, np.int32)
     for token, i in tokens.items():
         last[states[token]] = i
-    moves, fail = np.zeros((len(states), 256), np.int32), np.zeros(len(states), np.int32)
+    inner = np.isin(np.arange(len(states)), parent)
+    row = np.cumsum(inner, dtype=np.int32) - 1
+    moves, fail = np.zeros((row[-1] + 1, 256), np.int32), np.zeros(len(states), np.int32)
     for level in range(depth.max() + 1):
         here, below = np.flatnonzero(depth == level), np.flatnonzero(depth == level + 1)
-        moves[here] = moves[fail[here]]
+        own, other = here[inner[here]], here[~inner[here]]
+        moves[row[own]] = moves[row[fail[own]]]
+        row[other] = row[fail[other]]
         last[here] = np.where(last[here] < 0, last[fail[here]], last[here])
         if level:
-            fail[below] = moves[fail[parent[below]], byte[below]]
-        moves[parent[below], byte[below]] = below
-    return moves, fail, last, states
+            fail[below] = moves[row[fail[parent[below]]], byte[below]]
+        moves[row[parent[below]], byte[below]] = below
+    return moves, row, fail, last, states
 
 
 class BytePairEncoder:
@@ -100,7 +107,7 @@ class BytePairEncoder:
         #: Pairs whose compatibility is known, each in the one place that its hash gives.
         self._pair_keys, self._pair_fits = np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, bool)
 
-        self._moves, fail, self._longest, states = _automaton(ids)
+        self._moves, self._row, fail, self._longest, states = _automaton(ids)
         self._shorter = np.full(size, -1, np.int32)  # the longest token that is a proper end of this one
         for token, i in ids.items():
             self._shorter[i] = self._longest[fail[states[token]]]
@@ -165,7 +172,7 @@ class BytePairEncoder:
         at, state = starts[order], np.zeros(len(sizes), np.int32)
         for step, n in enumerate(longer.tolist()):
             here = at[:n] + step
-            state = self._moves[state[:n], data[here]]
+            state = self._moves[self._row[state[:n]], data[here]]
             states[here] = state
         longest = self._longest[states]
 

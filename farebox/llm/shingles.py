@@ -29,7 +29,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
     if len(_powers.get(name, ())) < n:
-        steps = np.full(max(n, CHUNK_BYTES * 2), base, np.uint64)
+        steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps, dtype=np.uint64)
     return _powers[name][:n]

@@ -346,6 +346,11 @@ def test_near_vectors_are_found_with_the_directions_of_millions(spark, monkeypat
 
 # encoding, packing
 
+def test_encoder_keeps_moves_only_of_states_that_tokens_go_on_from():
+    coder = bpe.BytePairEncoder(bpe.read_vocabulary(bpe.vocabulary_path()))
+    assert len(coder._moves) < 0.7 * len(coder._longest)
+
+
 def test_encoder_agrees_with_the_library():
     path = bpe.vocabulary_path()
     ours, theirs = bpe.BytePairEncoder(bpe.read_vocabulary(path)), Tokenizer.from_file(path)
