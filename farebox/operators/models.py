@@ -185,7 +185,9 @@ def fare_anomaly_flags(clean: DataFrame, k: float = 6.0) -> DataFrame:
     Per rate code a least-squares plane total = a + b miles + c minutes is
     fitted from one pass of second-moment sums; residuals are scaled by the
     code's median absolute residual (a mergeable quantile sketch), and trips
-    beyond ``k`` scaled units are returned with their expected fare.
+    beyond ``k`` scaled units are returned with their expected fare.  Most trips
+    have the same rate code, so they stay where they are: the fitted planes and
+    scales, one row for each code, are sent to them.
     """
     secs = duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime")
     t = clean.withColumn("_m", secs / 60.0).withColumn("_rc", F.coalesce(F.col("ratecode_id"), F.lit(-1)))
@@ -200,12 +202,12 @@ def fare_anomaly_flags(clean: DataFrame, k: float = 6.0) -> DataFrame:
     c = F.when(ok, (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det).otherwise(F.lit(0.0))
     coef = s.select("_rc", b.alias("b"), c.alias("c"), "m1", "m2", "my").select(
         "_rc", "b", "c", (F.col("my") - F.col("b") * F.col("m1") - F.col("c") * F.col("m2")).alias("a"))
-    fitted = t.join(coef, "_rc").withColumn(
+    fitted = t.join(F.broadcast(coef), "_rc").withColumn(
         "expected_total", F.col("a") + F.col("b") * x1 + F.col("c") * x2).withColumn(
         "residual", y - F.col("expected_total"))
     scale = fitted.groupBy("_rc").agg(
         F.percentile_approx(F.abs(F.col("residual")), 0.5, 10_000).alias("mad"))
-    flagged = (fitted.join(scale, "_rc")
+    flagged = (fitted.join(F.broadcast(scale), "_rc")
                .withColumn("score", F.abs(F.col("residual")) / F.greatest(F.col("mad"), F.lit(0.01)))
                .where(F.col("score") > k))
     return flagged.select("vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "ratecode_id",

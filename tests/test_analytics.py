@@ -130,6 +130,16 @@ def test_models_train_and_report(spark):
     assert flags.where("score <= 6").count() == 0
 
 
+def test_trips_are_not_gathered_by_rate_code_to_flag_their_fares(spark, clean):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = models.fare_anomaly_flags(clean)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_zone_rank_on_archive_matches_numpy(spark, clean):
     edges = graph.zone_edges(clean)
     got = {r.location_id: r.rank for r in graph.zone_flow_rank(edges).collect()}
