@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.columns import date_of, duration_minutes, hour_of, month_of
+from farebox.functions.columns import date_of, duration_minutes, hour_of, month_of, row_hash
 
 
 @dataclass(frozen=True)
@@ -135,14 +135,15 @@ def quarantine_archive_trips(df: DataFrame) -> DataFrame:
 def reject_counts(archive: DataFrame, ops: DataFrame) -> DataFrame:
     """Rows each cleaning rule removes, per source and first failing rule.
 
-    The archive is grouped once on all columns: a group of n identical rows
-    gives n - 1 ``duplicate_copy`` rows, and its one judged copy is tested by
-    the rules.  Both counts come out of the same single aggregation pass.
+    The archive is grouped once by a hash of all columns: a group of n identical
+    rows gives n - 1 ``duplicate_copy`` rows, and its one judged copy is tested
+    by the rules.  Tasks hold the hashes and the reason, not the rows.
     """
-    groups = archive.groupBy(*archive.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = archive.select(row_hash(archive.columns).alias("_row"), rule_reason(archive, ARCHIVE).alias("_reason"))
+    groups = rows.groupBy("_row.high", "_row.low", "_reason").agg(F.count(F.lit(1)).alias("_n"))
     pairs = F.array(
         F.struct(F.lit("duplicate_copy").alias("reason"), (F.col("_n") - 1).alias("rows")),
-        F.struct(rule_reason(archive, ARCHIVE).alias("reason"), F.lit(1).cast("long").alias("rows")),
+        F.struct(F.col("_reason").alias("reason"), F.lit(1).cast("long").alias("rows")),
     )
     arch = (groups.select(F.inline(pairs))
             .where(F.col("reason").isNotNull())

@@ -10,20 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import row_hash
 from farebox.operators.cleaning import clean_archive_trips
 from farebox.operators.rollups import archive_partials, daily_from_partials, hourly_from_partials
 from farebox.sources.files import read_stored, stored, validate_columns, write_mart
 
 
-def row_hash(columns: list[str]) -> Column:
-    """128 bits that are equal for rows equal in all columns; null equals null and NaN equals NaN."""
-    return F.struct(*[F.xxhash64(F.lit(seed), *[part for c in columns for part in (F.isnull(c), F.col(c))]).alias(name)
-                      for seed, name in ((1, "high"), (2, "low"))])
-
-
 def _store(df: DataFrame, path: str, name: str) -> None:
     """Write what a batch adds to a table of the state, over what it added before."""
     (df.withColumn("batch", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -8,10 +8,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from farebox.operators.cleaning import clean_archive_trips
+from farebox.operators.cleaning import clean_archive_trips, reject_counts
 from farebox.operators.rollups import daily_rollup, hourly_rollup
 from farebox.operators.weather import join_weather
-from farebox.schemas import ARCHIVE_SCHEMA
+from farebox.schemas import ARCHIVE_SCHEMA, OPS_SCHEMA
 
 BASE = dt.datetime(2025, 1, 30, 20, 0)
 
@@ -82,3 +82,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         assert sorted(landing.slice_day(t.ops(spark, root), dt.date(2025, 8, 15)).collect()) == day
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_rejects_are_counted_without_holding_whole_rows(spark):
+    no_one, unpaid = (1, BASE, 10, 0, 1.0, 5.0), (1, None, 10, 1, 1.0, float("nan"))
+    archive = _frame(spark, [no_one] * 3 + [unpaid] * 2 + [(2, BASE, 10, 1, 1.0, 5.0)])
+    found = reject_counts(archive, spark.createDataFrame([], OPS_SCHEMA))
+    assert {(r.reason, r.rows) for r in found.collect()} == {
+        ("duplicate_copy", 3), ("bad_passenger_count", 1), ("bad_total_amount", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "store_and_fwd_flag" in line]
