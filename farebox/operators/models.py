@@ -15,6 +15,8 @@ from farebox.sources.files import materialize
 
 #: Trips of the city's own hourly shape that are added to each zone's, so that a few trips do not make a shape.
 PRIOR_TRIPS = 50
+#: Trips that one task keeps in memory while trees are grown.
+TRIPS_PER_TASK = 1_000_000
 
 
 def _holdout(key_cols: list[str], share: float = 0.2, seed: int = 7):
@@ -80,6 +82,13 @@ def tip_classifier(clean_ops: DataFrame, seed: int = 7) -> DataFrame:
         ("train_rows", n_train), ("test_rows", stats["n"])])
 
 
+def in_bounded_tasks(trips: DataFrame) -> DataFrame:
+    """``trips`` in tasks of about ``TRIPS_PER_TASK`` at most.  A few columns of many trips make small files, which
+    would be read by few tasks."""
+    tasks = -(-trips.count() // TRIPS_PER_TASK)
+    return trips.repartition(tasks) if tasks > trips.rdd.getNumPartitions() else trips
+
+
 def trip_duration_model(clean: DataFrame) -> DataFrame:
     """Gradient-boosted trees predicting trip minutes from distance, pickup
     and dropoff zones and pickup hour; held-out RMSE, MAE and R squared."""
@@ -93,7 +102,7 @@ def trip_duration_model(clean: DataFrame) -> DataFrame:
         _holdout(["tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount"]).alias("test")),
         "duration_features")
     rows = VectorAssembler(inputCols=["trip_distance", "pu", "do", "hour"], outputCol="features",
-                           handleInvalid="skip").transform(data)
+                           handleInvalid="skip").transform(in_bounded_tasks(data))
     model = GBTRegressor(maxIter=20, maxDepth=5, seed=7).fit(rows.where("not test"))
     off = F.col("label") - F.col("prediction")
     m = model.transform(rows.where("test")).agg(

@@ -163,6 +163,15 @@ def test_zone_rank_on_archive_matches_numpy(spark, clean):
     assert max(abs(got[z] - rank[index[z]]) for z in nodes) < 1e-9
 
 
+def test_duration_model_spreads_trips_over_bounded_tasks(spark, monkeypatch):
+    trips = spark.range(1000).repartition(2)
+    assert models.in_bounded_tasks(trips).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(models, "TRIPS_PER_TASK", 90)
+    spread = models.in_bounded_tasks(trips)
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 12 and max(r["count"] for r in sizes) <= 90 and spread.distinct().count() == 1000
+
+
 def test_duration_model_reports_held_out_metrics(spark):
     m = {r.metric: r.value for r in analytics.trip_duration_model(spark, data_root("sf0.01")).collect()}
     assert m["test_rows"] > 0 and m["train_rows"] > 4 * m["test_rows"] * 0.5
