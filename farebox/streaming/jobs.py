@@ -47,6 +47,25 @@ def _start(frame: DataFrame, batch_fn, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
+#: Most partitions of a running aggregate.  Each keeps a state store, which costs
+#: time in every batch whatever it holds, and there is one row per output key only.
+STATE_PARTITIONS = 32
+
+
+def _start_aggregate(frame: DataFrame, batch_fn, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    """Start a running aggregate, whose partitions do not grow with those that the session uses for trips.
+
+    Spark copies the session's settings as a stream starts, and keeps the number of partitions across restarts.
+    """
+    conf, key = frame.sparkSession.conf, "spark.sql.shuffle.partitions"
+    configured = conf.get(key)
+    conf.set(key, str(min(int(configured), STATE_PARTITIONS)))
+    try:
+        return _start(frame, batch_fn, checkpoint, available_now, name)
+    finally:
+        conf.set(key, configured)
+
+
 def ops_daily_state(trips: DataFrame) -> DataFrame:
     """Exact running sums per pickup date of cleaned operational trips."""
     clean = clean_ops_trips(trips)
@@ -69,7 +88,7 @@ def start_ops_daily_rollup(trips: DataFrame, output: str, checkpoint: str,
             _sum("rev").alias("total_revenue"),
             exact_ratio(F.col("secs_sum"), F.col("n") * 60).alias("avg_duration_mins"))
         upsert_partitions(rows, output, ["pickup_date"], "pickup_date")
-    return _start(ops_daily_state(trips), write, checkpoint, available_now, "ops_daily_rollup")
+    return _start_aggregate(ops_daily_state(trips), write, checkpoint, available_now, "ops_daily_rollup")
 
 
 def start_hourly_mart(archive: DataFrame, output: str, checkpoint: str,
@@ -96,7 +115,7 @@ def start_weather_latest(payloads: DataFrame, output: str, checkpoint: str,
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         upsert_partitions(batch.select(*WEATHER_NAMES), output, ["date", "city"], "date")
-    return _start(state, write, checkpoint, available_now, "weather_latest")
+    return _start_aggregate(state, write, checkpoint, available_now, "weather_latest")
 
 
 def start_zone_windows(trips: DataFrame, output: str, checkpoint: str, minutes: int = 15,
@@ -111,7 +130,7 @@ def start_zone_windows(trips: DataFrame, output: str, checkpoint: str, minutes:
                             _sum("rev").alias("revenue"))
         rows = rows.withColumn("window_date", F.to_date("window_start"))
         upsert_partitions(rows, output, ["pickup_location_id", "window_start"], "window_date")
-    return _start(state, write, checkpoint, available_now, "zone_windows")
+    return _start_aggregate(state, write, checkpoint, available_now, "zone_windows")
 
 
 def start_late_trip_alerts(trips: DataFrame, output: str, checkpoint: str,

@@ -84,6 +84,23 @@ def test_weather_latest_stream(spark, tmp):
     _same(got.select(*want.columns), want)
 
 
+def test_running_aggregates_keep_few_state_stores_however_many_partitions_the_session_uses(spark, tmp):
+    payloads = spark.read.parquet(os.path.join(data_root("odd"), "weather_payloads.parquet"))
+    src, ck = os.path.join(tmp, "src"), os.path.join(tmp, "ck")
+    payloads.coalesce(1).write.parquet(src)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100")
+    try:
+        jobs.start_weather_latest(spark.readStream.schema(payloads.schema).parquet(src), os.path.join(tmp, "out"),
+                                  ck).awaitTermination()
+        assert spark.conf.get(key) == "100"
+    finally:
+        spark.conf.set(key, before)
+    stores = [x for x in os.listdir(os.path.join(ck, "state", "0")) if x.isdigit()]
+    assert 1 < len(stores) <= 32
+
+
 def test_late_alerts_stream_exactly_once(spark, tmp):
     ops = spark.read.parquet(os.path.join(data_root("odd"), "ops_trips.parquet"))
     out = _run_twice(spark, ops, jobs.start_late_trip_alerts, "created_at", tmp)
